@@ -89,3 +89,22 @@ def previous_row(
     return joined.withColumn(out, F.coalesce(F.lag(row).over(w_in), F.col("_prev_block"))).drop(
         BLOCK, "_prev_block"
     )
+
+
+def global_rank(df: DataFrame, group: Sequence[str], order: str, block_size: int = 1 << 20) -> DataFrame:
+    """Add ``_rank``: the 0-based place of each row in (group, order) order.
+
+    Rows are counted per block (group, order // block_size); the block
+    counts, one row per block, are summed in order to give each block's
+    first rank, and rows are numbered within their block.
+    """
+    d = df.withColumn(BLOCK, F.floor(F.col(order) / F.lit(block_size)).cast("bigint"))
+    sizes = d.groupBy(*group, BLOCK).count()
+    w_all = Window.orderBy(*group, BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*group, BLOCK, F.coalesce(F.sum("count").over(w_all), F.lit(0)).alias("_first"))
+    w_in = Window.partitionBy(*group, BLOCK).orderBy(order)
+    return (
+        d.join(starts, [*group, BLOCK])
+        .withColumn("_rank", F.col("_first") + F.row_number().over(w_in) - 1)
+        .drop(BLOCK, "_first")
+    )

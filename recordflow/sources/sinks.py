@@ -64,9 +64,9 @@ def read_split(spark: SparkSession, path: str, flag: str = "valid", value: bool
 def write_batch_atomically(batch: DataFrame, root: str, batch_id: int) -> None:
     """All-or-nothing, replayable write of one micro-batch.
 
-    Each batch owns the folder ``batch=<id>``; it is written with
+    Each batch owns the folder ``microbatch=<id>``; it is written with
     overwrite semantics through Spark's commit protocol, so files of an
     aborted attempt never become visible and a retried batch replaces its
     earlier output instead of adding to it.
     """
-    batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
+    batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/microbatch={batch_id}")

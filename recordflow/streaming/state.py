@@ -1,0 +1,82 @@
+"""Stateful steps that Spark's built-in operators cannot express.
+
+Both run through ``applyInPandasWithState``: the state per group is one
+number, and each micro-batch of a group is ordered by offset before use.
+A micro-batch cap on the source (``maxOffsetsPerTrigger`` on Kafka,
+``maxFilesPerTrigger`` on files) bounds what one group holds in memory.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+def drop_late_per_partition(df: DataFrame, grace_seconds: int, window_seconds: int = 20) -> DataFrame:
+    """Drop records whose window closed before they arrived, per topic partition.
+
+    Stream time is the largest timestamp seen at lower offsets of the same
+    topic partition; a record is late when its window end plus grace is at
+    or before it.  State per partition is that largest timestamp.  Offsets
+    of a partition must arrive in order across micro-batches, as Kafka
+    delivers them.
+    """
+    size_us = window_seconds * 1_000_000
+    grace_us = grace_seconds * 1_000_000
+    d = df.withColumn("_ts_us", F.unix_micros("timestamp"))
+    out_schema = d.schema
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat([b for b in batches if len(b)], ignore_index=True).sort_values("offset", kind="stable")
+        prior = state.get[0] if state.exists else None
+        ts = pdf["_ts_us"].to_numpy(dtype="int64")
+        before = np.maximum.accumulate(ts)
+        before = np.concatenate([[np.iinfo("int64").min], before[:-1]])
+        if prior is not None:
+            before = np.maximum(before, prior)
+        has_before = np.ones(len(ts), dtype=bool)
+        if prior is None:
+            has_before[0] = False
+        end = (np.floor_divide(ts, size_us) + 1) * size_us
+        late = has_before & (end + grace_us <= before)
+        newest = int(ts.max()) if prior is None else max(int(prior), int(ts.max()))
+        state.update((newest,))
+        yield pdf[~late]
+
+    return d.groupBy("topic", "partition").applyInPandasWithState(
+        step, out_schema, "max_ts long", "append", GroupStateTimeout.NoTimeout
+    ).drop("_ts_us")
+
+
+def running_totals(df: DataFrame, key: str, amount: str, total: str = "total") -> DataFrame:
+    """Per ``key``, the running total of ``amount`` across micro-batches.
+
+    Within a micro-batch a key's records are summed in (partition, offset)
+    order, so each partition's offsets rise; the state is the key's total.
+    """
+    out_schema = T.StructType([*df.schema.fields, T.StructField(total, T.LongType(), True)])
+
+    def step(k, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat([b for b in batches if len(b)], ignore_index=True).sort_values(
+            ["partition", "offset"], kind="stable"
+        )
+        prior = int(state.get[0]) if state.exists else 0
+        sums = pdf[amount].astype("int64").cumsum() + prior
+        pdf[total] = sums.astype("int64")
+        state.update((int(sums.iloc[-1]),))
+        yield pdf
+
+    return df.groupBy(key).applyInPandasWithState(step, out_schema, "total long", "append", GroupStateTimeout.NoTimeout)
+
+
+# Executors receive this module's code with the task, so they need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
