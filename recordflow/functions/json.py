@@ -25,16 +25,21 @@ def strict_json(text: str | Column) -> Column:
 
     Spark's parser stops after the first value, so the text is parsed as the
     first element of ``[text,0]``: any trailing text breaks the array or
-    adds elements, and both are rejected.
+    adds elements, and both are rejected.  The parse is bound once (as the
+    element of a one-element array) and every check reads that result.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(",0]")))
-    sentinel = F.try_variant_get(wrapped, "$[1]", "variant")
-    ok = (
-        (F.schema_of_variant(sentinel) == "BIGINT")
-        & (F.try_variant_get(wrapped, "$[1]", "bigint") == 0)
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def unwrap(w: Column) -> Column:
+        sentinel = F.try_variant_get(w, "$[1]", "variant")
+        ok = (
+            (F.schema_of_variant(sentinel) == "BIGINT")
+            & (F.try_variant_get(w, "$[1]", "bigint") == 0)
+            & F.try_variant_get(w, "$[2]", "variant").isNull()
+        )
+        return F.when(ok, F.try_variant_get(w, "$[0]", "variant"))
+
+    return F.element_at(F.transform(F.array(wrapped), unwrap), 1)
 
 
 def path(field: str) -> str:

@@ -83,8 +83,10 @@ def decode_json(
     failing rule: 'json' (not a strict JSON object), 'fields' (unknown or
     repeated field names), 'missing:F', 'null:F' or 'type:F'.
     """
-    s = text(value)
-    doc = J.strict_json(s)
+    parsed = df.filter(F.col(value).isNotNull()).withColumns(
+        {"_text": text(value)}
+    ).withColumn("_doc", J.strict_json(F.col("_text")))
+    doc, s = F.col("_doc"), F.col("_text")
     rules: list[tuple[str, Column]] = [("json", ~J.is_object(doc))]
     if exact:
         rules.append(("fields", ~J.has_exactly(s, [f.name for f in fields])))
@@ -92,12 +94,24 @@ def decode_json(
     reason = F.lit(None).cast("string")
     for code, failing in reversed(rules):
         reason = F.when(F.coalesce(failing, F.lit(True)), F.lit(code)).otherwise(reason)
-    typed = [F.when(reason.isNull(), typed_value(doc, f)).alias(f.name) for f in fields]
-    return (
-        df.filter(F.col(value).isNotNull())
-        .select(*keep, F.col(value).alias("raw_value"), reason.alias("reason"), *typed)
-        .withColumn("valid", F.col("reason").isNull())
+    checked = parsed.withColumn("reason", reason)
+    typed = [F.when(F.col("reason").isNull(), typed_value(doc, f)).alias(f.name) for f in fields]
+    out = checked.select(
+        *keep, F.col(value).alias("raw_value"), "reason", *typed, F.col("reason").isNull().alias("valid")
     )
+    return evaluate_once(out)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Keep later filters and projections from re-evaluating ``df``'s columns.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, substituting the expression; for parsing and validation
+    that means parsing each value again per use.  Passing the row through a
+    one-row generator (``inline``) makes its columns generator output, which
+    filters cannot be pushed past, so each value is decoded exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def to_json_records(df: DataFrame, mapping: Sequence[tuple[str, str]], out: str = "value") -> DataFrame:

@@ -14,6 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.session import checkpoint_root
+
 TP = ["topic", "partition"]
 
 # Position tables up to this many rows are broadcast to the record scan.
@@ -21,9 +23,17 @@ BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+
+    The table is materialised once with a reliable checkpoint in the
+    session's checkpoint folder, so counting it and joining it read the
+    stored rows instead of recomputing them from the records; larger tables
+    are returned as they are and joined with a shuffle.
+    """
+    checkpoint_root(df.sparkSession)
+    small = df.checkpoint(eager=True)
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
 
 
 def inventory(records: DataFrame) -> DataFrame:

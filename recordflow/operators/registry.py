@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from recordflow.functions import avro
 from recordflow.functions import json as J
 from recordflow.functions.framing import frame_id, frame_payload
+from recordflow.operators.payloads import evaluate_once
 from recordflow.operators.positions import bounded_broadcast
 
 REGISTRY_ROWS = 100_000
@@ -139,4 +140,4 @@ def read_json_versions(records: DataFrame, registry: DataFrame, subject: str, fi
         .when(~J.is_object(doc), F.lit("json"))
     )
     typed = [F.when(J.is_string(J.field(doc, f)), J.get(doc, f, "string")).alias(f) for f in fields]
-    return d.select("*", reason.alias("reason"), *typed).withColumn("valid", F.col("reason").isNull())
+    return evaluate_once(d.select("*", reason.alias("reason"), *typed).withColumn("valid", F.col("reason").isNull()))

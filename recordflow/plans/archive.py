@@ -161,11 +161,12 @@ def archive_by_topic(spark: SparkSession, source: str, out: str, records_per_fil
     """Rewrite an archive as ``<out>/topic=<name>/`` folders of distinct records.
 
     Readers that need one topic then prune to its folder, and a stream over
-    the folders can add topics later without re-reading earlier ones.
+    the folders can add topics later without re-reading earlier ones.  Range
+    partitioning on (topic, partition, offset) splits a hot partition over
+    several tasks and keeps each output file in offset order.
     """
-    recs = distinct_records(read_archive(spark, source)).repartition("topic", "partition").sortWithinPartitions(
-        "topic", "partition", "offset"
-    )
+    recs = distinct_records(read_archive(spark, source)).repartitionByRange("topic", "partition", "offset")
+    recs = recs.sortWithinPartitions("topic", "partition", "offset")
     w = recs.write.mode("overwrite").partitionBy("topic")
     if records_per_file:
         w = w.option("maxRecordsPerFile", records_per_file)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import json as J
 from recordflow.functions.text import text
-from recordflow.operators.payloads import Field, field_checks, typed_value
+from recordflow.operators.payloads import Field, evaluate_once, field_checks, typed_value
 from recordflow.session import work_path
 from recordflow.sources.archive import table_path, topic_records
 from recordflow.sources.sinks import read_split, write_split
@@ -80,11 +80,12 @@ def decoded_invoices(spark: SparkSession, root: str) -> DataFrame:
     reason = _first_failure(checks)
     typed = [typed_value(doc, f).alias(f.name) for f in INVOICE]
     address = F.when(J.is_object(addr), F.try_variant_get(addr, "$", ADDRESS_TYPE))
-    return recs.select(
+    out = recs.select(
         "partition", "offset", F.col("value").alias("raw_value"), reason.alias("reason"), *typed,
         address.alias("DeliveryAddress"),
         F.when(J.is_array(items_v), items).alias("items"),
     ).withColumn("valid", F.col("reason").isNull())
+    return evaluate_once(out)
 
 
 INVOICE_COLUMNS = ["partition", "offset", *[f.name for f in INVOICE], "DeliveryAddress", "line_items"]

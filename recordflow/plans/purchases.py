@@ -9,7 +9,7 @@ from recordflow.functions import json as J
 from recordflow.functions.text import text
 from recordflow.operators import records as R
 from recordflow.operators import scan
-from recordflow.operators.payloads import Field, decode_json
+from recordflow.operators.payloads import Field, decode_json, evaluate_once
 from recordflow.session import work_path
 from recordflow.sources.archive import table_path, topic_records
 from recordflow.sources.sinks import read_split, write_split
@@ -34,7 +34,7 @@ def first_name(value: str = "value"):
 
 def purchase_count_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Purchases per firstName found in the value (records without one skipped)."""
-    recs = purchase_records(spark, root).select(first_name().alias("firstName"))
+    recs = evaluate_once(purchase_records(spark, root).select(first_name().alias("firstName")))
     return recs.filter(F.col("firstName").isNotNull()).groupBy("firstName").count()
 
 

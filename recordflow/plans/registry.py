@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from recordflow.functions.framing import be_signed, frame_id, frame_payload
 from recordflow.functions.text import text
 from recordflow.operators import registry as G
+from recordflow.operators.payloads import evaluate_once
 from recordflow.operators.validation import compile_schema
 from recordflow.session import work_path
 from recordflow.sources.archive import distinct_records, read_archive, table_path, topic_records
@@ -105,9 +106,8 @@ def validate(records: DataFrame, schema: str, framed_id: int | None = None) -> D
     else:
         ok = F.coalesce(frame_id("value") == framed_id, F.lit(False))
         reasons = F.when(~ok, F.array(F.lit("frame"))).otherwise(reasons_of(frame_payload("value").cast("string")))
-    return records.filter(F.col("value").isNotNull()).select(
-        "partition", "offset", "value", (F.size(reasons) == 0).alias("valid"), reasons.alias("reasons")
-    )
+    checked = records.filter(F.col("value").isNotNull()).select("partition", "offset", "value", reasons.alias("reasons"))
+    return evaluate_once(checked.withColumn("valid", F.size("reasons") == 0))
 
 
 def _validated(spark, root, topic, schema_id, framed, out, name):
