@@ -56,3 +56,20 @@ def tokens(df: DataFrame, lower: bool = True) -> DataFrame:
 def tag(df: DataFrame, prefix: str) -> DataFrame:
     """Prefix every (string) value, e.g. ``'app1: '``."""
     return map_values(df, F.concat(F.lit(prefix), F.col("value")))
+
+
+def header_values(name: str) -> Column:
+    """UTF-8 values of the headers called ``name``, in header order."""
+    return F.transform(F.filter("headers", lambda h: h["key"] == name), lambda h: h["value"].cast("string"))
+
+
+def add_header(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Append a header (name, UTF-8 bytes of ``value``) to each record's list.
+
+    Existing headers keep their order, repeated names are kept, and a null
+    ``value`` adds nothing.
+    """
+    h = F.array(F.struct(F.lit(name).alias("key"), F.encode(value, "UTF-8").alias("value")))
+    old = F.coalesce(F.col("headers"), F.array().cast("array<struct<key:string,value:binary>>")) \
+        if "headers" in df.columns else F.array().cast("array<struct<key:string,value:binary>>")
+    return df.withColumn("headers", F.when(value.isNull(), old).otherwise(F.concat(old, h)))

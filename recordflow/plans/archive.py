@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.framing import be_signed
@@ -173,3 +173,30 @@ def archive_by_topic(spark: SparkSession, source: str, out: str, records_per_fil
     w.parquet(out)
 
 
+
+
+def partition_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Records and value bytes per topic partition with the partition's share
+    of its topic's records, to find hot partitions.
+
+    The share is computed over the per-partition aggregate, one row per
+    topic partition.
+    """
+    recs = distinct_records(archive(spark, root), ["value"])
+    per = recs.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).alias("value_bytes")
+    )
+    w = Window.partitionBy("topic")
+    return per.withColumn("share", F.col("records") / F.sum("records").over(w))
+
+
+def retry_rate_by_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: records, producer-retry copies among them and their share."""
+    copies = duplicate_delivery_audit(spark, root).groupBy("topic").agg(F.count(F.lit(1)).alias("retry_copies"))
+    recs = distinct_records(archive(spark, root).select("topic", "partition", "offset"), []).groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    return recs.join(copies, "topic", "left").select(
+        "topic", "records", F.coalesce("retry_copies", F.lit(0)).alias("retry_copies"),
+        (F.coalesce("retry_copies", F.lit(0)) / F.col("records")).alias("retry_rate"),
+    )

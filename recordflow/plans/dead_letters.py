@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators.records import header_values
 from recordflow.session import work_path
 from recordflow.sources.archive import table_path, topic_records
 from recordflow.sources.sinks import as_records, publish
@@ -16,11 +17,6 @@ def dead_letters(spark: SparkSession, root: str, columns=("value", "headers", "t
     return topic_records(spark, table_path(root, "topic_log"), TOPIC, ["partition", "offset", *columns])
 
 
-def header_values(name: str):
-    """UTF-8 values of the headers called ``name``, in header order."""
-    return F.transform(F.filter("headers", lambda h: h["key"] == name), lambda h: h["value"].cast("string"))
-
-
 def dead_letter_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters per error reason and source topic, with time bounds.
 

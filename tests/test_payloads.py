@@ -320,3 +320,12 @@ def test_invoices_against_python(spark):
         if d.get("createdTime") is not None:
             assert int(row.createdTime.timestamp() * 1000) == d["createdTime"]
     assert {(r.partition, r.offset, r.pos, r.invoiceNumber, r.ItemCode, r.ItemQty) for r in items} == want_items
+
+
+def test_add_header_keeps_order_and_repeats(spark):
+    from recordflow.operators.records import add_header, header_values
+
+    df = spark.createDataFrame([(1, [("error", bytearray(b"a"))]), (2, None)], "id int, headers array<struct<key:string,value:binary>>")
+    out = add_header(add_header(df, "error", F.lit("b")), "source-topic", F.lit(None).cast("string"))
+    got = {r.id: r.v for r in out.select("id", header_values("error").alias("v")).collect()}
+    assert got == {1: ["a", "b"], 2: ["b"]}
