@@ -24,7 +24,7 @@ def is_framed(value: str | Column) -> Column:
 def frame_id(value: str | Column) -> Column:
     """The framed schema id, or null when the value is not framed."""
     v = _c(value)
-    return F.when(is_framed(v), be_signed(F.substring(v, 2, 4), 4))
+    return F.when(is_framed(v), be_signed(F.substring(v, 2, 4), 4).cast("int"))
 
 
 def frame_payload(value: str | Column) -> Column:
