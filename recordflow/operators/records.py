@@ -73,3 +73,25 @@ def add_header(df: DataFrame, name: str, value: Column) -> DataFrame:
     old = F.coalesce(F.col("headers"), F.array().cast("array<struct<key:string,value:binary>>")) \
         if "headers" in df.columns else F.array().cast("array<struct<key:string,value:binary>>")
     return df.withColumn("headers", F.when(value.isNull(), old).otherwise(F.concat(old, h)))
+
+
+def transform_records(df: DataFrame, schema, fn, setup=None, teardown=None) -> DataFrame:
+    """Run user code over record batches, with set-up and tear-down per task.
+
+    ``setup()`` runs once per task and its result is handed to
+    ``fn(resource, batch)``, which maps a pandas batch to a pandas batch of
+    ``schema``; ``teardown(resource)`` runs when the task's input ends, even
+    after an error.  Prefer Column expressions when they can say the same:
+    this path runs in Python, batch by batch through Arrow.
+    """
+
+    def run(batches):
+        resource = setup() if setup else None
+        try:
+            for b in batches:
+                yield fn(resource, b)
+        finally:
+            if teardown:
+                teardown(resource)
+
+    return df.mapInPandas(run, schema)

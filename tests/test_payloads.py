@@ -329,3 +329,31 @@ def test_add_header_keeps_order_and_repeats(spark):
     out = add_header(add_header(df, "error", F.lit("b")), "source-topic", F.lit(None).cast("string"))
     got = {r.id: r.v for r in out.select("id", header_values("error").alias("v")).collect()}
     assert got == {1: ["a", "b"], 2: ["b"]}
+
+
+def test_transform_records_runs_setup_and_teardown(spark):
+    import pandas as pd
+
+    from recordflow.operators.records import transform_records
+
+    # made-up people; a Person becomes a Friend keyed by first name
+    df = spark.createDataFrame([("Ana", "Lind", 56), ("Bo", "Ek", 7)], "firstName string, lastName string, age int")
+
+    def fn(res, b: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"key": b.firstName, "value": b.firstName + res + b.lastName})
+
+    out = transform_records(df.coalesce(1), "key string, value string", fn, setup=lambda: " ", teardown=lambda r: None)
+    assert sorted(map(tuple, out.collect())) == [("Ana", "Ana Lind"), ("Bo", "Bo Ek")]
+
+
+def test_published_books_pass_their_derived_schema(spark):
+    root = odd_dir()
+    out = books.book_json_schema_publish(spark, root, schema_id=200)
+    schema = books.draft4_schema(books.BOOK_ROW, "Book")
+    assert schema["additionalProperties"] is False and schema["required"] == ["bookId"]
+    assert schema["properties"]["bookName"] == {"oneOf": [{"type": "null", "title": "Not included"}, {"type": "string"}]}
+    check = compile_schema({k: v for k, v in schema.items() if k != "title"})
+    reasons = out.select(F.col("value"), check(F.expr("cast(substring(value, 6) as string)")).alias("r"))
+    rows = reasons.collect()
+    assert rows and all(bytes(r.value)[:5] == bytes.fromhex("00000000C8") for r in rows)
+    assert all(list(r.r) == [] for r in rows)
