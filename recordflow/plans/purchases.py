@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.functions import json as J
 from recordflow.functions.text import text
 from recordflow.operators import records as R
+from recordflow.operators.counts import count_by
 from recordflow.operators import scan
 from recordflow.operators.payloads import Field, decode_json, evaluate_once
 from recordflow.session import work_path
@@ -34,8 +35,8 @@ def first_name(value: str = "value"):
 
 def purchase_count_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Purchases per firstName found in the value (records without one skipped)."""
-    recs = evaluate_once(purchase_records(spark, root).select(first_name().alias("firstName")))
-    return recs.filter(F.col("firstName").isNotNull()).groupBy("firstName").count()
+    names = evaluate_once(purchase_records(spark, root).select(first_name().alias("firstName")))
+    return count_by(names, F.col("firstName"), "firstName")
 
 
 def rekey_purchases_by_name(spark: SparkSession, root: str) -> DataFrame:
