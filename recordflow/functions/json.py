@@ -68,6 +68,17 @@ def is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
+def is_object_text(text: str | Column, doc: Column) -> Column:
+    """A parsed document is an object: cheap test on its first non-blank
+    character, avoiding a walk over the whole document."""
+    return F.coalesce(doc.isNotNull() & _c(text).rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
+def as_array(v: Column) -> Column:
+    """The variant as array<variant>, or null when it is not an array."""
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
 def is_array(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("ARRAY"), F.lit(False))
 

@@ -87,7 +87,7 @@ def decode_json(
         {"_text": text(value)}
     ).withColumn("_doc", J.strict_json(F.col("_text")))
     doc, s = F.col("_doc"), F.col("_text")
-    rules: list[tuple[str, Column]] = [("json", ~J.is_object(doc))]
+    rules: list[tuple[str, Column]] = [("json", ~J.is_object_text(s, doc))]
     if exact:
         rules.append(("fields", ~J.has_exactly(s, [f.name for f in fields])))
     rules += field_checks(doc, fields)

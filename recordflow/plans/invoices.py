@@ -57,33 +57,41 @@ def decoded_invoices(spark: SparkSession, root: str) -> DataFrame:
     types, JSON null allowed.
     """
     recs = topic_records(spark, table_path(root, "topic_log"), TOPIC, ["partition", "offset", "value"])
-    recs = recs.filter(F.col("value").isNotNull())
-    doc = J.strict_json(text("value"))
-    addr = J.field(doc, "DeliveryAddress")
-    items_v = J.field(doc, "invoiceLineItems")
-    items = F.try_variant_get(items_v, "$", "array<variant>")
+    parsed = recs.filter(F.col("value").isNotNull()).withColumn("_text", text("value"))
+    parsed = parsed.withColumn("_doc", J.strict_json(F.col("_text")))
+    doc = F.col("_doc")
+    parts = parsed.withColumns(
+        {
+            "_object": J.is_object_text(F.col("_text"), doc),
+            "_addr": J.field(doc, "DeliveryAddress"),
+            "_items_v": J.field(doc, "invoiceLineItems"),
+        }
+    ).withColumns({"_addr_kind": J.kind(F.col("_addr")), "_items": J.as_array(F.col("_items_v"))})
+    addr, items_v, items = F.col("_addr"), F.col("_items_v"), F.col("_items")
+    addr_object = F.coalesce(F.col("_addr_kind").startswith("OBJECT"), F.lit(False))
+    items_array = items.isNotNull()
 
     def item_bad(x):
-        ok_obj = J.is_object(x) | J.is_null(x)
-        checks = [failing for _, failing in field_checks(x, LINE_ITEM)]
+        k = J.kind(x)
+        obj = F.coalesce(k.startswith("OBJECT"), F.lit(False))
         bad = F.lit(False)
-        for c in checks:
-            bad = bad | F.coalesce(c, F.lit(True))
-        return ~ok_obj | (J.is_object(x) & bad)
+        for _, failing in field_checks(x, LINE_ITEM):
+            bad = bad | F.coalesce(failing, F.lit(True))
+        return ~(obj | F.coalesce(k == "VOID", F.lit(False))) | (obj & bad)
 
-    checks = [("json", ~J.is_object(doc))]
+    checks = [("json", ~F.col("_object"))]
     checks += field_checks(doc, INVOICE)
-    checks.append(("type:DeliveryAddress", addr.isNotNull() & ~J.is_null(addr) & ~J.is_object(addr)))
-    checks += [(f"DeliveryAddress.{c}", J.is_object(addr) & f) for c, f in field_checks(addr, ADDRESS)]
-    checks.append(("type:invoiceLineItems", items_v.isNotNull() & ~J.is_null(items_v) & ~J.is_array(items_v)))
-    checks.append(("invoiceLineItems.item", J.is_array(items_v) & F.exists(items, item_bad)))
+    checks.append(("type:DeliveryAddress", addr.isNotNull() & ~J.is_null(addr) & ~addr_object))
+    checks += [(f"DeliveryAddress.{c}", addr_object & f) for c, f in field_checks(addr, ADDRESS)]
+    checks.append(("type:invoiceLineItems", items_v.isNotNull() & ~J.is_null(items_v) & ~items_array))
+    checks.append(("invoiceLineItems.item", items_array & F.exists(items, item_bad)))
     reason = _first_failure(checks)
+    checked = parts.withColumn("reason", reason)
     typed = [typed_value(doc, f).alias(f.name) for f in INVOICE]
-    address = F.when(J.is_object(addr), F.try_variant_get(addr, "$", ADDRESS_TYPE))
-    out = recs.select(
-        "partition", "offset", F.col("value").alias("raw_value"), reason.alias("reason"), *typed,
-        address.alias("DeliveryAddress"),
-        F.when(J.is_array(items_v), items).alias("items"),
+    address = F.when(addr_object, F.try_variant_get(addr, "$", ADDRESS_TYPE))
+    out = checked.select(
+        "partition", "offset", F.col("value").alias("raw_value"), "reason", *typed,
+        address.alias("DeliveryAddress"), items.alias("items"),
     ).withColumn("valid", F.col("reason").isNull())
     return evaluate_once(out)
 
@@ -103,9 +111,15 @@ def invoice_tables(spark: SparkSession, root: str, out: str) -> None:
 
 
 def line_items(spark: SparkSession, invoices: DataFrame) -> DataFrame:
-    """One row per non-null line item of readable invoices, with its index."""
-    doc = J.strict_json(text("raw_value"))
-    items = F.try_variant_get(J.field(doc, "invoiceLineItems"), "$", "array<variant>")
+    """One row per non-null line item of readable invoices, with its index.
+
+    ``invoices`` holds the decoded ``items`` array, or the raw value from
+    which it is decoded again.
+    """
+    if "items" in invoices.columns:
+        items = F.col("items")
+    else:
+        items = J.as_array(J.field(J.strict_json(text("raw_value")), "invoiceLineItems"))
     exploded = invoices.select("partition", "offset", "invoiceNumber", F.posexplode(items).alias("pos", "item"))
     exploded = exploded.filter(J.is_object(F.col("item")))
     return exploded.select(
