@@ -128,3 +128,22 @@ def required_reasons(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> Colum
     null when none is."""
     names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(n)) for c, n in mapping]))
     return F.when(F.size(names) > 0, F.array_join(names, ","))
+
+
+def framed_json_export(
+    df: DataFrame, mapping: Sequence[tuple[str, str]], schema_id: int, schema: str | dict | None = None
+) -> DataFrame:
+    """Frame rows as JSON under ``schema_id`` (zero byte, 4-byte id, UTF-8 JSON).
+
+    With a supplied JSON Schema the written documents are also checked
+    against it: ``reasons`` lists the codes each one breaks and ``valid``
+    is true when there are none, so a job can publish only valid rows.
+    """
+    from recordflow.functions.framing import frame
+    from recordflow.operators.validation import compile_schema
+
+    d = to_json_records(df, mapping, out="_json")
+    d = d.withColumn("value", frame(schema_id, F.encode("_json", "UTF-8")))
+    if schema is not None:
+        d = d.withColumn("reasons", compile_schema(schema)(F.col("_json"))).withColumn("valid", F.size("reasons") == 0)
+    return d.drop("_json")

@@ -357,3 +357,16 @@ def test_published_books_pass_their_derived_schema(spark):
     rows = reasons.collect()
     assert rows and all(bytes(r.value)[:5] == bytes.fromhex("00000000C8") for r in rows)
     assert all(list(r.r) == [] for r in rows)
+
+
+def test_framed_export_checks_supplied_schema(spark):
+    from recordflow.operators.payloads import framed_json_export
+
+    # made-up draft-07 schema and rows; the second row lacks the required field
+    schema = {"$schema": "http://json-schema.org/draft-07/schema#", "type": "object", "additionalProperties": False,
+              "properties": {"myField1": {"type": "integer"}, "myField2": {"type": "string"}}, "required": ["myField1"]}
+    df = spark.createDataFrame([(13, "some text here"), (None, "x")], "a int, b string")
+    out = framed_json_export(df, [("a", "myField1"), ("b", "myField2")], 5, schema).orderBy(F.col("a").desc_nulls_last()).collect()
+    assert bytes(out[0].value) == b"\x00\x00\x00\x00\x05" + b'{"myField1":13,"myField2":"some text here"}'
+    assert (out[0].valid, list(out[0].reasons)) == (True, [])
+    assert (out[1].valid, list(out[1].reasons)) == (False, ["type:myField1"])
