@@ -5,6 +5,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,3 +135,23 @@ def test_scan_start_latest_reads_nothing_already_there(spark):
     root = data_dir("0.001")
     assert jobs.scan_start_position(spark, root, start="latest").count() == 0
     assert jobs.scan_start_position(spark, root, start="earliest").count() > 0
+
+
+def test_windowed_counts_over_several_runs_equal_the_batch_rule(spark, tmp_path):
+    from recordflow.operators import counts as C
+    from recordflow.operators import records as R
+    from recordflow.sources.archive import topic_records
+
+    root = data_dir("0.001")
+    recs = topic_records(spark, os.path.join(root, "topic_log.parquet"), "text_lines", ["key", "value", "timestamp", "timestampType", "headers"])
+    # deliver each partition's offsets in order, in three files arriving one per run
+    ranked = recs.withColumn("third", F.ntile(3).over(Window.partitionBy("partition").orderBy("offset")))
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for i in (1, 2, 3):
+        _drop_file(spark, ranked.filter(F.col("third") == i).drop("third").select(*RECORD_COLUMNS), src, f"part{i}")
+        got = jobs.windowed_word_count_stream(spark, root, out=out, archive=src)
+    on_time = C.flag_late(recs).filter(~F.col("late")).drop("late", "window_start")
+    toks = R.tokens(on_time).withColumnRenamed("value", "word")
+    want = toks.groupBy("word", F.window("timestamp", "20 seconds").alias("w")).count().select(
+        "word", F.col("w.start").alias("window_start"), "count")
+    assert sorted(got.select("word", "window_start", "count").collect()) == sorted(want.collect())
