@@ -1,0 +1,39 @@
+"""strict_json accepts exactly the texts that are one JSON document."""
+
+import json
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from recordflow.functions import json as J
+
+scalars = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**63), 2**63 - 1),
+    st.floats(allow_nan=False, allow_infinity=False, width=32), st.text(max_size=8),
+)
+values = st.recursive(
+    scalars,
+    lambda inner: st.one_of(st.lists(inner, max_size=4), st.dictionaries(st.text(max_size=5), inner, max_size=4)),
+    max_leaves=12,
+)
+junk = st.sampled_from(["", "", " ", "\n", " x", "}", "]", ",0", ",{}", "{}", "0", "'", "  \t"])
+
+
+def python_accepts(text: str) -> bool:
+    try:
+        json.loads(text)
+        return True
+    except ValueError:
+        return False
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(values, junk, st.booleans()), min_size=1, max_size=40))
+def test_strict_json_agrees_with_python(spark, docs):
+    texts = []
+    for v, tail, spaced in docs:
+        t = json.dumps(v, ensure_ascii=False, separators=(", ", ": ") if spaced else (",", ":"))
+        texts.append(t + tail)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = {r.i: r.ok for r in df.select("i", J.strict_json("s").isNotNull().alias("ok")).collect()}
+    assert [got[i] for i in range(len(texts))] == [python_accepts(t) for t in texts]
