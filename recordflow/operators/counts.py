@@ -46,9 +46,13 @@ def flag_late(
     grace_seconds: int = DEFAULT_GRACE_SECONDS,
     seconds: int = WINDOW_SECONDS,
     block_offsets: int = 1 << 20,
+    keep_stream_time: bool = False,
 ) -> DataFrame:
     """Add ``window_start`` and ``late`` to distinct records.
 
+    With ``keep_stream_time`` also add ``stream_time``, the largest
+    timestamp at lower offsets of the partition (null for its first record).
+
     A record is late when its window end plus grace is at or before the
     largest timestamp at lower offsets of its topic partition.  The running
     maximum is a blocked scan over offsets, so a hot partition is split.
@@ -66,4 +70,7 @@ def flag_late(
     start = window_start("timestamp", seconds)
     end_plus_grace = F.unix_micros(start) + F.lit((seconds + grace_seconds) * 1_000_000)
     late = F.coalesce(end_plus_grace <= F.unix_micros(F.col("_prior_max")), F.lit(False))
-    return d.withColumn("window_start", start).withColumn("late", late).drop("_prior_max")
+    out = d.withColumn("window_start", start).withColumn("late", late)
+    if keep_stream_time:
+        return out.withColumnRenamed("_prior_max", "stream_time")
+    return out.drop("_prior_max")

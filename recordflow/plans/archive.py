@@ -137,6 +137,20 @@ def late_records(spark: SparkSession, root: str, grace_seconds: int = counts.DEF
     return counts.flag_late(recs, grace_seconds).select("topic", "partition", "offset", "window_start", "late")
 
 
+def late_record_summary(spark: SparkSession, root: str, grace_seconds: int = counts.DEFAULT_GRACE_SECONDS) -> DataFrame:
+    """Per topic and hour of record time: records, late records, and the
+    largest delay of a late record behind its partition's stream time, in
+    seconds, to help choose a grace period."""
+    recs = distinct_records(archive(spark, root), ["timestamp"])
+    flagged = counts.flag_late(recs, grace_seconds, keep_stream_time=True)
+    delay = F.when(F.col("late"), (F.unix_micros("stream_time") - F.unix_micros("timestamp")) / F.lit(1_000_000))
+    return flagged.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("late").alias("late_records"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
 # Key width in bytes of the topics whose keys are big-endian integers.
 KEY_WIDTHS = {"readings_avro": 4, "evolution_avro": 8}
 
