@@ -155,3 +155,9 @@ def test_windowed_counts_over_several_runs_equal_the_batch_rule(spark, tmp_path)
     want = toks.groupBy("word", F.window("timestamp", "20 seconds").alias("w")).count().select(
         "word", F.col("w.start").alias("window_start"), "count")
     assert sorted(got.select("word", "window_start", "count").collect()) == sorted(want.collect())
+
+
+def test_streams_over_a_missing_topic_return_empty_frames(spark):
+    root = data_dir("0.001")
+    empty = jobs.scan_start_position(spark, root, topic="no_such_topic")
+    assert empty.count() == 0 and empty.columns == ["topic", "partition", "offset", "key", "value", "timestamp"]
