@@ -65,14 +65,15 @@ def running_totals(df: DataFrame, key: str, amount: str, total: str = "total") -
     out_schema = T.StructType([*df.schema.fields, T.StructField(total, T.LongType(), True)])
 
     def step(k, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat([b for b in batches if len(b)], ignore_index=True).sort_values(
-            ["partition", "offset"], kind="stable"
-        )
+        chunks = [b for b in batches if len(b)]
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        if len(pdf) > 1:
+            order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy()))
+            pdf = pdf.iloc[order]
         prior = int(state.get[0]) if state.exists else 0
-        sums = pdf[amount].astype("int64").cumsum() + prior
-        pdf[total] = sums.astype("int64")
-        state.update((int(sums.iloc[-1]),))
-        yield pdf
+        sums = np.cumsum(pdf[amount].to_numpy(dtype="int64")) + prior
+        state.update((int(sums[-1]),))
+        yield pdf.assign(**{total: sums})
 
     return df.groupBy(key).applyInPandasWithState(step, out_schema, "total long", "append", GroupStateTimeout.NoTimeout)
 
