@@ -161,3 +161,18 @@ def test_streams_over_a_missing_topic_return_empty_frames(spark):
     root = data_dir("0.001")
     empty = jobs.scan_start_position(spark, root, topic="no_such_topic")
     assert empty.count() == 0 and empty.columns == ["topic", "partition", "offset", "key", "value", "timestamp"]
+
+
+def test_stateful_totals_are_prefix_sums(spark):
+    import collections
+
+    rows = jobs.stateful_running_total_stream(spark, data_dir("0.01")).collect()
+    by_customer = collections.defaultdict(list)
+    for r in rows:
+        by_customer[r.firstName].append(r)
+    for rs in by_customer.values():
+        totals = collections.Counter(r.total for r in rs)
+        befores = collections.Counter(r.total - r.price for r in rs)
+        final = sum(r.price for r in rs)
+        # in any arrival order, the totals before each purchase are 0 and every total but the last
+        assert befores + collections.Counter([final]) == totals + collections.Counter([0])
