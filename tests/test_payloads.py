@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.functions import avro
@@ -142,8 +143,9 @@ def test_primitive_encodings(spark):
     assert [x[0] for x in f.select(frame_id("value")).collect()] == [1, None, None]
 
 
-def test_readings_and_evolution_against_python(spark):
-    root = data_dir()
+@pytest.mark.parametrize("root_of", [data_dir, odd_dir], ids=["sf0.01", "odd"])
+def test_readings_and_evolution_against_python(spark, root_of):
+    root = root_of()
     got = {(r.partition, r.offset): r for r in registry.avro_readings_consume(spark, root).collect()}
     reg = {r.schema_id: r for r in registry.registry(spark, root).collect()}
     recs = registry.topic_records(spark, f"{root}/topic_log.parquet", "readings_avro", ["value"]).collect()
@@ -202,8 +204,9 @@ def _py_signup(doc_text):
     return sorted(codes)
 
 
-def test_signup_forms_against_python(spark):
-    root = data_dir()
+@pytest.mark.parametrize("root_of", [data_dir, odd_dir], ids=["sf0.01", "odd"])
+def test_signup_forms_against_python(spark, root_of):
+    root = root_of()
     got = {(r.partition, r.offset): list(r.reasons) for r in registry.signup_form_validate(spark, root).collect()}
     recs = registry.topic_records(spark, f"{root}/topic_log.parquet", "signup_forms", ["value"]).collect()
     want = {(r.partition, r.offset): _py_signup(bytes(r.value).decode()) for r in recs if r.value is not None}
@@ -246,8 +249,9 @@ def _py_framed(b):
     return sorted(codes)
 
 
-def test_framed_json_against_python(spark):
-    root = data_dir()
+@pytest.mark.parametrize("root_of", [data_dir, odd_dir], ids=["sf0.01", "odd"])
+def test_framed_json_against_python(spark, root_of):
+    root = root_of()
     got = {(r.partition, r.offset): list(r.reasons) for r in registry.framed_json_validate(spark, root).collect()}
     recs = registry.topic_records(spark, f"{root}/topic_log.parquet", "framed_json", ["value"]).collect()
     want = {(r.partition, r.offset): _py_framed(bytes(r.value)) for r in recs if r.value is not None}
@@ -294,8 +298,9 @@ def _py_invoice(text):
     return d
 
 
-def test_invoices_against_python(spark):
-    root = data_dir()
+@pytest.mark.parametrize("root_of", [data_dir, odd_dir], ids=["sf0.01", "odd"])
+def test_invoices_against_python(spark, root_of):
+    root = root_of()
     inv = {(r.partition, r.offset): r for r in invoices.invoice_ingest(spark, root).collect()}
     items = invoices.invoice_line_items(spark, root).collect()
     recs = registry.topic_records(spark, f"{root}/topic_log.parquet", "pos_invoices", ["value"]).collect()
