@@ -41,6 +41,15 @@ RECORD_SCHEMA = T.StructType(
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 RECORD_ID = ["topic", "partition", "offset"]
 
+# Session setting: "true" when the archive holds no copies (for example one
+# compacted with ``plans.archive.archive_by_topic``), so jobs skip the
+# shuffle that drops them.
+DISTINCT_SETTING = "recordflow.archive.distinct"
+
+
+def archive_is_distinct(spark: SparkSession) -> bool:
+    return spark.conf.get(DISTINCT_SETTING, "false").strip().lower() == "true"
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of tables.
@@ -102,7 +111,8 @@ def distinct_records(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """One row per record: drop exact archive copies of (topic, partition, offset).
 
     ``columns`` names the other columns to keep; pruning them before the
-    shuffle keeps the exchange narrow.  The shuffle is keyed on the record
+    shuffle keeps the exchange narrow.  When the session says the archive is
+    already distinct (``recordflow.archive.distinct``), no shuffle is made.  The shuffle is keyed on the record
     id, which has no hot values, so it spreads evenly whatever the skew of
     keys or topics.
     """
@@ -110,6 +120,8 @@ def distinct_records(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     for c in columns if columns is not None else RECORD_COLUMNS:
         if c not in keep:
             keep.append(c)
+    if archive_is_distinct(df.sparkSession):
+        return df.select(*keep)
     return df.select(*keep).dropDuplicates(RECORD_ID)
 
 
