@@ -32,30 +32,44 @@ def dead_letter_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def reingest_all(spark: SparkSession, root: str, target: str = "purchases") -> DataFrame:
-    d = dead_letters(spark, root, ["value"])
+def reingest_all(spark: SparkSession, root: str, target: str = "purchases", keep_keys_and_headers: bool = False) -> DataFrame:
+    """Dead letters as records for ``target``: values only, or with their
+    keys and headers when asked."""
+    extra = ["key", "headers"] if keep_keys_and_headers else []
+    d = dead_letters(spark, root, ["value", *extra])
     return d.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-        F.lit(target).alias("topic"), "value",
+        F.lit(target).alias("topic"), "value", *extra,
     )
 
 
+def _publish(df: DataFrame, out: str, target: str) -> None:
+    keep = "key" in df.columns
+    publish(as_records(df, "value", key="key" if keep else None, headers=F.col("headers") if keep else None), out, target)
+
+
 def dead_letter_reingest(
-    spark: SparkSession, root: str, n: int = 10, target: str = "purchases", out: str | None = None
+    spark: SparkSession, root: str, n: int = 10, target: str = "purchases", out: str | None = None,
+    keep_keys_and_headers: bool = False,
 ) -> DataFrame:
     """The first ``n`` dead letters (by partition, offset) sent back to ``target``
-    as values with null keys and no headers."""
-    firsts = reingest_all(spark, root, target).orderBy("source_partition", "source_offset").limit(n)
+    as values with null keys and no headers (or with them, when asked)."""
+    all_ = reingest_all(spark, root, target, keep_keys_and_headers)
+    firsts = all_.orderBy("source_partition", "source_offset").limit(n)
     ranked = firsts.select(
         F.row_number().over(Window.orderBy("source_partition", "source_offset")).alias("rank"),
-        "source_partition", "source_offset", "topic", "value",
+        *[c for c in all_.columns],
     )
-    publish(as_records(ranked, "value"), out or work_path(spark, "dead_letter_reingest"), target)
+    _publish(ranked, out or work_path(spark, "dead_letter_reingest"), target)
     return ranked
 
 
-def dead_letter_reingest_all(spark: SparkSession, root: str, target: str = "purchases", out: str | None = None) -> DataFrame:
-    """Every dead letter's value sent back to ``target``, keys and headers dropped."""
-    df = reingest_all(spark, root, target)
-    publish(as_records(df, "value"), out or work_path(spark, "dead_letter_reingest_all"), target)
+def dead_letter_reingest_all(
+    spark: SparkSession, root: str, target: str = "purchases", out: str | None = None,
+    keep_keys_and_headers: bool = False,
+) -> DataFrame:
+    """Every dead letter's value sent back to ``target``, keys and headers
+    dropped unless asked to keep them."""
+    df = reingest_all(spark, root, target, keep_keys_and_headers)
+    _publish(df, out or work_path(spark, "dead_letter_reingest_all"), target)
     return df

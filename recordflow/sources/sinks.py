@@ -27,9 +27,16 @@ def as_records(df: DataFrame, value: Column | str, key: Column | str | None = No
     return df.select(*cols)
 
 
-def publish(records: DataFrame, root: str, topic: str, mode: str = "append") -> None:
-    """Write producer records (key, value[, headers]) to a topic on files."""
-    records.write.mode(mode).parquet(f"{root.rstrip('/')}/topic={topic}")
+def publish(records: DataFrame, root: str, topic: str, mode: str = "append", records_per_file: int = 0) -> None:
+    """Write producer records (key, value[, headers]) to a topic on files.
+
+    ``records_per_file`` caps each file (a produce batch); 0 leaves file
+    sizes to the writer.
+    """
+    w = records.write.mode(mode)
+    if records_per_file:
+        w = w.option("maxRecordsPerFile", records_per_file)
+    w.parquet(f"{root.rstrip('/')}/topic={topic}")
 
 
 def publish_kafka(records: DataFrame, bootstrap: str, topic: str, **options) -> None:

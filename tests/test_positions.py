@@ -77,3 +77,17 @@ def test_offsets_for_times_never_decrease(spark):
     times = [dt.datetime(2026, 3, 2, 0, 0, s) for s in (0, 15, 25, 35, 45, 59)]
     got = sorted((r.at, r.offset) for r in P.offsets_for_times(recs, times).collect())
     assert [o for _, o in got] == [0, 1, 1, 3, 5, None]
+
+
+def test_reingest_can_keep_keys_and_headers(spark, tmp_path):
+    from recordflow.plans import dead_letters
+    from recordflow.sources.sinks import read_topic
+    from tests.conftest import data_dir
+
+    out = str(tmp_path / "reingest")
+    df = dead_letters.dead_letter_reingest(spark, data_dir("0.001"), n=5, out=out, keep_keys_and_headers=True)
+    assert df.columns == ["rank", "source_partition", "source_offset", "topic", "value", "key", "headers"]
+    back = read_topic(spark, out, "purchases")
+    assert back.count() == 5 and "headers" in back.columns
+    plain = dead_letters.dead_letter_reingest(spark, data_dir("0.001"), n=5, out=str(tmp_path / "plain"))
+    assert plain.columns == ["rank", "source_partition", "source_offset", "topic", "value"]
