@@ -42,7 +42,9 @@ def varint(z: Column) -> Column:
     parts = []
     for i in range(10):
         rest = F.shiftrightunsigned(z, 7 * i)
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
+        # the tenth byte holds the top bit and never continues (a shift of
+        # 70 would wrap to 6 on the JVM)
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0 if i < 9 else F.lit(False)
         byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         hx = F.lpad(F.hex(byte), 2, "0")
         parts.append(hx if i == 0 else F.when(rest != 0, hx).otherwise(F.lit("")))

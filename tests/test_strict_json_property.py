@@ -37,3 +37,17 @@ def test_strict_json_agrees_with_python(spark, docs):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
     got = {r.i: r.ok for r in df.select("i", J.strict_json("s").isNotNull().alias("ok")).collect()}
     assert [got[i] for i in range(len(texts))] == [python_accepts(t) for t in texts]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.one_of(st.none(), st.text(max_size=12))), min_size=1, max_size=40))
+def test_avro_expression_encoding_round_trips(spark, rows):
+    from pyspark.sql import functions as F
+
+    from recordflow.functions import avro
+
+    schema = '{"type":"record","name":"R","fields":[{"name":"n","type":"long"},{"name":"s","type":["null","string"]}]}'
+    df = spark.createDataFrame([(i, n, s) for i, (n, s) in enumerate(rows)], "i int, n long, s string")
+    enc = df.select("i", F.concat(avro.encode_long("n"), avro.encode_optional("s", avro.encode_string)).alias("b"))
+    got = {r.i: avro.decode_record(bytes(r.b), schema, schema) for r in enc.collect()}
+    assert [got[i] for i in range(len(rows))] == [{"n": n, "s": s} for n, s in rows]
