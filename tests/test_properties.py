@@ -1,4 +1,4 @@
-"""strict_json accepts exactly the texts that are one JSON document."""
+"""Property tests: strict JSON parsing, Avro and big-endian encodings, offsets for times."""
 
 import json
 
@@ -51,3 +51,45 @@ def test_avro_expression_encoding_round_trips(spark, rows):
     enc = df.select("i", F.concat(avro.encode_long("n"), avro.encode_optional("s", avro.encode_string)).alias("b"))
     got = {r.i: avro.decode_record(bytes(r.b), schema, schema) for r in enc.collect()}
     assert [got[i] for i in range(len(rows))] == [{"n": n, "s": s} for n, s in rows]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1, max_size=40))
+def test_big_endian_round_trips(spark, numbers):
+    from pyspark.sql import functions as F
+
+    from recordflow.functions.framing import be_bytes, be_signed
+
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(numbers)], "i int, n long")
+    out = df.select("i", "n", be_signed(be_bytes("n", 8), 8).alias("l"), be_signed(be_bytes("n", 4), 4).alias("w"),
+                    F.hex(be_bytes("n", 8)).alias("h")).collect()
+    for r in sorted(out):
+        assert r.l == r.n
+        assert r.h == (r.n % 2**64).to_bytes(8, "big").hex().upper()
+        low = r.n % 2**32
+        assert r.w == (low - 2**32 if low >= 2**31 else low)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 100)), min_size=1, max_size=30),
+       st.lists(st.integers(0, 110), min_size=1, max_size=5))
+def test_offsets_for_times_matches_brute_force(spark, recs, asks):
+    import datetime as dt
+
+    from recordflow.operators.positions import offsets_for_times
+
+    base = dt.datetime(2026, 3, 2)
+    rows, seen = [], {}
+    for p, s in recs:
+        o = seen.get(p, 0)
+        seen[p] = o + 1
+        rows.append(("t", p, o, base + dt.timedelta(seconds=s)))
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")
+    times = [base + dt.timedelta(seconds=a) for a in asks]
+    got = {(r.partition, r.at): r.offset for r in offsets_for_times(df, times).collect()}
+    want = {}
+    for p in seen:
+        for t in set(times):
+            hits = [o for (_, pp, o, ts) in rows if pp == p and ts >= t]
+            want[(p, t)] = min(hits) if hits else None
+    assert got == want
