@@ -93,3 +93,28 @@ def test_offsets_for_times_matches_brute_force(spark, recs, asks):
             hits = [o for (_, pp, o, ts) in rows if pp == p and ts >= t]
             want[(p, t)] = min(hits) if hits else None
     assert got == want
+
+
+field_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-3, 3), st.sampled_from([0.0, 0.5, -0.0]),
+    st.sampled_from(["", "ab", "abc", "2020-10-20", "2020-02-30", "2020-1", "2021-02-29", "2024-02-29", "x" * 5]),
+    st.lists(st.integers(), max_size=2),
+)
+signup_docs = st.dictionaries(st.sampled_from(["city", "birth", "iri", "idnemail", "conditional", "extra"]), field_values)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(signup_docs, min_size=1, max_size=40))
+def test_signup_rules_match_brute_force(spark, docs):
+    from pyspark.sql import functions as F
+
+    from recordflow.operators.validation import compile_schema
+    from recordflow.plans import registry
+    from tests.conftest import data_dir
+    from tests.test_payloads import _py_signup
+
+    schema = registry.schema_text(spark, data_dir("0.001"), 7)
+    texts = [json.dumps(d) for d in docs]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = {r.i: list(r.r) for r in df.select("i", compile_schema(schema)(F.col("s")).alias("r")).collect()}
+    assert [got[i] for i in range(len(texts))] == [_py_signup(t) for t in texts]
