@@ -118,3 +118,32 @@ def test_signup_rules_match_brute_force(spark, docs):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
     got = {r.i: list(r.r) for r in df.select("i", compile_schema(schema)(F.col("s")).alias("r")).collect()}
     assert [got[i] for i in range(len(texts))] == [_py_signup(t) for t in texts]
+
+
+purchase_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**33), 2**33), st.sampled_from([4.0, 4.5, 1e2]),
+    st.sampled_from(["", "Ana", " Ana ", "4", "Σοφία"]), st.lists(st.integers(), max_size=1),
+)
+purchase_docs = st.dictionaries(st.sampled_from(["firstName", "price", "coupon"]), purchase_values, min_size=0, max_size=3)
+
+
+def _py_purchase(text):
+    d = json.loads(text)
+    if not isinstance(d, dict) or sorted(d) != ["firstName", "price"]:
+        return None
+    f, p = d["firstName"], d["price"]
+    if not isinstance(f, str) or isinstance(p, bool) or not isinstance(p, int) or not -(2**31) <= p < 2**31:
+        return None
+    return (f, p)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(purchase_docs, min_size=1, max_size=40))
+def test_purchase_decoding_matches_brute_force(spark, docs):
+    from recordflow.operators.payloads import decode_json
+    from recordflow.plans.purchases import PURCHASE
+
+    texts = [json.dumps(d, ensure_ascii=False) for d in docs]
+    df = spark.createDataFrame([(0, i, bytearray(t.encode())) for i, t in enumerate(texts)], "partition int, offset long, value binary")
+    out = {r.offset: (r.firstName, r.price) if r.valid else None for r in decode_json(df, PURCHASE).collect()}
+    assert [out[i] for i in range(len(texts))] == [_py_purchase(t) for t in texts]
