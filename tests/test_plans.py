@@ -26,3 +26,10 @@ def test_counts_aggregate_before_the_shuffle(spark):
 def test_position_tables_are_broadcast(spark):
     plan = plan_of(positions.last_n_records(spark, data_dir("0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_copy_removal_shuffles_on_the_record_id(spark):
+    plan = plan_of(text_lines.word_count(spark, data_dir("0.001")))
+    parts = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    ids = [p for p in parts if "offset" in p]
+    assert ids and all("topic" in p and "partition" in p for p in ids)
