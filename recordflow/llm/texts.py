@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from pyspark.sql.pandas.types import to_arrow_type
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C17
 _RANDOM = np.random.default_rng(20_260_101).integers(1, 2**64, 512, dtype=np.uint64) | np.uint64(1)
 
@@ -73,7 +73,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """One hash for each byte range of ``data``; equal bytes give equal hashes."""
-    size = 1 << max(22, int(len(data)).bit_length())
+    size = 1 << max(21, int(len(data)).bit_length())
     up, down = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_RANDOM[data] * up[: len(data)], out=total[1:])
