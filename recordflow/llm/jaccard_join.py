@@ -31,6 +31,7 @@ from recordflow.session import checkpoint_root
 
 WORDS = 5
 FREQUENT = 64  # documents; shingles in more of them are indexed in pairs
+BITS = 512
 SETS = StructType([StructField("size", LongType()), StructField("set_a", LongType()), StructField("set_b", LongType())])
 SHARED = StructType([StructField("id", LongType()), StructField("size", LongType()), StructField("hashes", BinaryType()), StructField("counts", BinaryType())])
 SIGNATURES = "signature long, id long, size long, place long"
@@ -170,27 +171,55 @@ def shared_sets(docs: DataFrame, classes: DataFrame, key: str, text: str) -> Dat
     return joined.mapInArrow(_join_parts, SHARED).checkpoint()
 
 
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of each set's shingles that no other has, and a bitmap of the rest."""
+    for batch in batches:
+        key, size, hashes, _ = (c.to_pylist() for c in batch.columns)
+        shared = [np.frombuffer(h, "<u8") for h in hashes]
+        bits = np.zeros((len(key), BITS), bool)
+        for k, own in enumerate(shared):
+            bits[k, (mix(own) % np.uint64(BITS)).astype(np.int64)] = True
+        words = np.packbits(bits, axis=1).view(np.int64).reshape(len(key), -1)
+        alone = [n - len(own) for n, own in zip(size, shared)]
+        names = ["id", "alone", *(f"bits{k}" for k in range(words.shape[1]))]
+        yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(alone, pa.int64()), *(pa.array(w) for w in words.T)], names)
+
+
+def _may_link() -> str:
+    """Whether two rows can be similar enough, as far as their outlines tell.
+
+    A bit that only one of them has stands for at least one shingle that the
+    other lacks, besides those that no other set has.
+    """
+    kept = []
+    for a, b in ((1, 2), (2, 1)):
+        lost = " + ".join(f"bit_count(bits{k}_{a} & ~bits{k}_{b})" for k in range(BITS // 64))
+        kept.append(f"9 * (size_{a} - alone_{a} - ({lost})) >= 4 * (size_1 + size_2)")
+    return " and ".join(kept)
+
+
 def links(sets: DataFrame) -> DataFrame:
     """Verified links that connect every two sets which a chain of similar ones connects.
 
-    First each set is compared with one partner: of all sets that lead one of
-    its signatures, the one that leads most.  Then, for every signature whose
-    sets are still in several components, the sets outside its leader's
-    component are compared with all that are not in their own.
+    Sets are first compared with one partner each: of all that lead one of
+    their signatures, the one that leads most.  Signatures whose sets are then
+    still in several components remain.  Their sets outside the main component
+    are compared with those in other components, unless their outlines already
+    differ too much.
     """
     signed = sets.mapInArrow(_sign, SIGNATURES).checkpoint()
     leaders = signed.groupBy("signature").agg(F.min_by("id", F.struct("place", "id")).alias("leader"), F.count("*").alias("n")).where("n > 1")
     led = signed.join(leaders, "signature").where("id != leader").groupBy("id", "leader").count()
     pairs = led.groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b")).select(F.col("id").alias("a"), "b")
-    first = verified(pairs, sets)
-    label = signed.join(components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = label.groupBy("signature").agg(F.min_by("component", F.struct("place", "id")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = label.join(mixed.where("low < high").select("signature", "main"), "signature").checkpoint()
-    one, two = (open_.select("signature", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "place", "component", "main"))) for k in (1, 2))
-    needed = "9 * least(size_1 - place_1, size_2 - place_2) >= 4 * (size_1 + size_2)"
-    rest = one.where("component_1 != main_1").join(two, "signature").where(f"component_1 != component_2 and {needed}")
+    found = verified(pairs, sets)
+    label = signed.join(components(found), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = label.groupBy("signature").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    outlines = sets.mapInArrow(_outline, "id long, alone long, " + ", ".join(f"bits{k} long" for k in range(BITS // 64)))
+    rows = label.join(mixed.where("low < high").select("signature", "main"), "signature").join(outlines, "id").checkpoint()
+    one, two = (rows.select("signature", *(F.col(c).alias(f"{c}_{k}") for c in rows.columns if c != "signature")) for k in (1, 2))
+    rest = one.where("component_1 != main_1").join(two, "signature").where(f"component_1 != component_2 and {_may_link()}")
     others = rest.select(F.least("id_1", "id_2").alias("a"), F.greatest("id_1", "id_2").alias("b")).distinct()
-    return first.union(verified(others, sets))
+    return found.union(verified(others, sets))
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
