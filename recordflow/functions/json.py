@@ -24,19 +24,15 @@ def strict_json(text: str | Column) -> Column:
     """Parse one strict JSON document into a variant; null when it is not one.
 
     Spark's parser stops after the first value, so the text is parsed as the
-    first element of ``[text,0]``: any trailing text breaks the array or
-    adds elements, and both are rejected.  The parse is bound once (as the
+    first element of an array whose second and last is the text's own digest.
+    A text cannot hold its digest, so whatever follows its first value breaks
+    the array or puts something else in that place.  The parse is bound once (as the
     element of a one-element array) and every check reads that result.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(",0]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(',"'), F.md5(_c(text)), F.lit('"]')))
 
     def unwrap(w: Column) -> Column:
-        sentinel = F.try_variant_get(w, "$[1]", "variant")
-        ok = (
-            (F.schema_of_variant(sentinel) == "BIGINT")
-            & (F.try_variant_get(w, "$[1]", "bigint") == 0)
-            & F.try_variant_get(w, "$[2]", "variant").isNull()
-        )
+        ok = (F.try_variant_get(w, "$[1]", "string") == F.md5(_c(text))) & F.try_variant_get(w, "$[2]", "variant").isNull()
         return F.when(ok, F.try_variant_get(w, "$[0]", "variant"))
 
     return F.element_at(F.transform(F.array(wrapped), unwrap), 1)

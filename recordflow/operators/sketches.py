@@ -57,7 +57,9 @@ def top_words(tokens: DataFrame, n: int = 20, counters: int = 4000, candidates:
     ``counters``) and merges them; every word above T/(counters+1) survives.
     Pass two counts the best ``candidates`` exactly with a broadcast
     semi-join, so returned counts are exact and the candidate set is bounded.
+    Both bounds rise with ``n``.
     """
+    counters, candidates = max(counters, 10 * n), max(candidates, 2 * n)
     summary = tokens.select("word").mapInArrow(_misra_gries(counters), "word string, count long")
     merged = summary.groupBy("word").agg(F.sum("count").alias("est"))
     best = merged.orderBy(F.col("est").desc(), F.col("word")).limit(candidates).select("word")

@@ -19,12 +19,6 @@ from recordflow.sources.archive import (
     topic_records,
 )
 
-# The eleven topics of the record archive.
-ARCHIVE_TOPICS = (
-    "text_lines", "purchases", "people", "books", "dead_letters", "readings_avro",
-    "evolution_avro", "framed_json", "evolving_json", "pos_invoices", "signup_forms",
-)
-
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
     return read_archive(spark, table_path(root, "topic_log"))
@@ -67,15 +61,18 @@ def metric_columns(topics: Sequence[str]) -> list:
 
 
 def peek_metrics(
-    spark: SparkSession, root: str, topics: Sequence[str] = ARCHIVE_TOPICS, sink: str = "noop", sink_path: str | None = None
+    spark: SparkSession, root: str, topics: Sequence[str] | None = None, sink: str = "noop", sink_path: str | None = None
 ) -> DataFrame:
     """Pass the distinct records to a sink unchanged while observing metrics.
 
     The metrics are collected by ``observe`` during the sink's own pass, so
     the data is read once.  Returns one row per topic: records, null keys,
-    null values, value bytes and time bounds.  Records of topics not listed
-    are counted under a null topic so totals still add up.
+    null values, value bytes and time bounds.  Without ``topics``, those of the
+    archive are looked up first.  Records of topics not listed are counted
+    under a null topic so totals still add up.
     """
+    if topics is None:
+        topics = sorted(r["topic"] for r in archive(spark, root).where("topic is not null").select("topic").distinct().collect())
     obs = Observation("peek")
     recs = distinct_records(archive(spark, root)).observe(obs, *metric_columns(list(topics)))
     w = recs.write.format(sink).mode("overwrite")
@@ -144,7 +141,7 @@ def late_record_summary(spark: SparkSession, root: str, grace_seconds: int = cou
     recs = distinct_records(archive(spark, root), ["timestamp"])
     flagged = counts.flag_late(recs, grace_seconds, keep_stream_time=True)
     delay = F.when(F.col("late"), (F.unix_micros("stream_time") - F.unix_micros("timestamp")) / F.lit(1_000_000))
-    return flagged.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return flagged.groupBy("topic", F.timestamp_seconds(F.unix_timestamp("timestamp") - F.pmod(F.unix_timestamp("timestamp"), F.lit(3600))).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("late").alias("late_records"),
         F.max(delay).alias("max_delay_seconds"),

@@ -45,8 +45,8 @@ def book_json_consume(spark: SparkSession, root: str, out: str | None = None) ->
     recs = topic_records(spark, table_path(root, "topic_log"), TOPIC, ["partition", "offset", "value"])
     d = decode_json(recs, BOOK)
     out = out or work_path(spark, "book_json_consume")
-    write_split(d.select("partition", "offset", "bookId", "bookName", "bookAuthor", "raw_value", "reason", "valid"), out)
-    return read_split(spark, out).select("partition", "offset", "bookId", "bookName", "bookAuthor")
+    schema = write_split(d.select("partition", "offset", "bookId", "bookName", "bookAuthor", "raw_value", "reason", "valid"), out)
+    return read_split(spark, out, schema).select("partition", "offset", "bookId", "bookName", "bookAuthor")
 
 
 def draft4_schema(schema: T.StructType, title: str) -> dict:

@@ -99,15 +99,17 @@ def decoded_invoices(spark: SparkSession, root: str) -> DataFrame:
 INVOICE_COLUMNS = ["partition", "offset", *[f.name for f in INVOICE], "DeliveryAddress", "line_items"]
 
 
-def invoice_tables(spark: SparkSession, root: str, out: str) -> None:
+def invoice_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write invoices (``<out>/invoices``) with quarantine, and line items
-    (``<out>/line_items``), each from one pass over the topic."""
+    (``<out>/line_items``), each from one pass over the topic; return the
+    valid invoices."""
     d = decoded_invoices(spark, root).withColumn("line_items", F.size("items"))
     d = d.withColumn("line_items", F.when(F.col("items").isNotNull(), F.col("line_items")))
-    write_split(d.drop("items"), f"{out}/invoices")
-    inv = read_split(spark, f"{out}/invoices")
+    schema = write_split(d.drop("items"), f"{out}/invoices")
+    inv = read_split(spark, f"{out}/invoices", schema)
     # line items are re-derived from the valid invoices' raw values
     line_items(spark, inv).write.mode("overwrite").parquet(f"{out}/line_items")
+    return inv
 
 
 def line_items(spark: SparkSession, invoices: DataFrame) -> DataFrame:
@@ -131,8 +133,7 @@ def line_items(spark: SparkSession, invoices: DataFrame) -> DataFrame:
 def invoice_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Nested invoice JSON as one typed row per readable invoice."""
     out = out or work_path(spark, "invoice_ingest")
-    invoice_tables(spark, root, out)
-    return read_split(spark, f"{out}/invoices").select(*INVOICE_COLUMNS)
+    return invoice_tables(spark, root, out).select(*INVOICE_COLUMNS)
 
 
 def invoice_line_items(spark: SparkSession, root: str) -> DataFrame:

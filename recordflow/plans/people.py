@@ -42,8 +42,8 @@ def person_json_ingest(spark: SparkSession, root: str, out: str | None = None) -
     quarantined with partition, offset, raw value and reason."""
     out = out or work_path(spark, "person_json_ingest")
     d = decoded_people(spark, root)
-    write_split(d.select("partition", "offset", "firstName", "lastName", "age", "raw_value", "reason", "valid"), out)
-    return read_split(spark, out).select("partition", "offset", "firstName", "lastName", "age")
+    schema = write_split(d.select("partition", "offset", "firstName", "lastName", "age", "raw_value", "reason", "valid"), out)
+    return read_split(spark, out, schema).select("partition", "offset", "firstName", "lastName", "age")
 
 
 def friends(people: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def purchase_json_ingest(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or work_path(spark, "purchase_json_ingest")
     d = decoded_purchases(spark, root).withColumn("key", text("key"))
-    write_split(d.select("partition", "offset", "key", "firstName", "price", "raw_value", "reason", "valid"), out)
-    return read_split(spark, out).select("partition", "offset", "key", "firstName", "price")
+    schema = write_split(d.select("partition", "offset", "key", "firstName", "price", "raw_value", "reason", "valid"), out)
+    return read_split(spark, out, schema).select("partition", "offset", "key", "firstName", "price")
 
 
 def running_total(spark: SparkSession, root: str, block_seconds: int = 10) -> DataFrame:

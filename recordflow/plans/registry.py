@@ -68,8 +68,8 @@ def avro_readings_consume(spark: SparkSession, root: str, out: str | None = None
     d = G.decode_avro(recs, registry(spark, root), READING)
     out = out or work_path(spark, "avro_readings_consume")
     cols = ["partition", "offset", "schema_id", "myField1", "myField2", "myField3"]
-    write_split(d.select(*cols, F.col("value").alias("raw_value"), "reason", "valid"), out)
-    return read_split(spark, out).select(*cols)
+    schema = write_split(d.select(*cols, F.col("value").alias("raw_value"), "reason", "valid"), out)
+    return read_split(spark, out, schema).select(*cols)
 
 
 def evolution_avro_read(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -80,8 +80,8 @@ def evolution_avro_read(spark: SparkSession, root: str, out: str | None = None)
     d = d.withColumn("key_id", be_signed("key", 8))
     out = out or work_path(spark, "evolution_avro_read")
     cols = ["partition", "offset", "key_id", "version", "f1", "f2"]
-    write_split(d.select(*cols, F.col("value").alias("raw_value"), "reason", "valid"), out)
-    return read_split(spark, out).select(*cols)
+    schema = write_split(d.select(*cols, F.col("value").alias("raw_value"), "reason", "valid"), out)
+    return read_split(spark, out, schema).select(*cols)
 
 
 def evolving_json_read(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -90,23 +90,25 @@ def evolving_json_read(spark: SparkSession, root: str, out: str | None = None) -
     d = G.read_json_versions(recs, registry(spark, root), "evolving_json-value", ["field1", "field2"])
     out = out or work_path(spark, "evolving_json_read")
     cols = ["partition", "offset", "version", "field1", "field2"]
-    write_split(d.select(*cols, F.col("value").alias("raw_value"), "reason", "valid"), out)
-    return read_split(spark, out).select(*cols)
+    schema = write_split(d.select(*cols, F.col("value").alias("raw_value"), "reason", "valid"), out)
+    return read_split(spark, out, schema).select(*cols)
 
 
 def validate(records: DataFrame, schema: str, framed_id: int | None = None) -> DataFrame:
     """Reasons a record breaks ``schema``: partition, offset, valid, reasons.
 
     With ``framed_id`` the value must carry that id in its frame ('frame'
-    otherwise) and the payload is validated.
+    otherwise) and the payload is validated; tombstones are left out.  Without
+    it a null value is no document and breaks 'json'.
     """
     reasons_of = compile_schema(schema)
     if framed_id is None:
-        reasons = reasons_of(text("value"))
+        reasons = F.when(F.col("value").isNull(), F.array(F.lit("json"))).otherwise(reasons_of(text("value")))
     else:
         ok = F.coalesce(frame_id("value") == framed_id, F.lit(False))
         reasons = F.when(~ok, F.array(F.lit("frame"))).otherwise(reasons_of(frame_payload("value").cast("string")))
-    checked = records.filter(F.col("value").isNotNull()).select("partition", "offset", "value", reasons.alias("reasons"))
+        records = records.filter(F.col("value").isNotNull())
+    checked = records.select("partition", "offset", "value", reasons.alias("reasons"))
     return evaluate_once(checked.withColumn("valid", F.size("reasons") == 0))
 
 
@@ -114,9 +116,9 @@ def _validated(spark, root, topic, schema_id, framed, out, name):
     recs = topic_records(spark, table_path(root, "topic_log"), topic, ["value"])
     v = validate(recs, schema_text(spark, root, schema_id), schema_id if framed else None)
     out = out or work_path(spark, name)
-    write_split(v, out)
-    valid = read_split(spark, out, value=True).withColumn("valid", F.lit(True))
-    invalid = read_split(spark, out, value=False).withColumn("valid", F.lit(False))
+    schema = write_split(v, out)
+    valid = read_split(spark, out, schema, value=True).withColumn("valid", F.lit(True))
+    invalid = read_split(spark, out, schema, value=False).withColumn("valid", F.lit(False))
     return valid.unionByName(invalid).select("partition", "offset", "valid", "reasons")
 
 

@@ -65,6 +65,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any file system that Spark reads, is a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def archive_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -77,10 +83,10 @@ def archive_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     clean = path.rstrip("/")
-    if clean.endswith(".parquet") and "/" in clean:
-        folder, name = clean.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).load(folder)
-    return reader.load(clean)
+    if is_folder(spark, clean):
+        return reader.load(clean)
+    folder, name = clean.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).load(folder)
 
 
 def kafka_stream(spark: SparkSession, bootstrap: str, topics: Sequence[str], **options) -> DataFrame:

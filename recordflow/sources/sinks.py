@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def as_records(df: DataFrame, value: Column | str, key: Column | str | None = None,
@@ -53,19 +54,20 @@ def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/topic={topic}").withColumn("topic", F.lit(topic))
 
 
-def write_split(df: DataFrame, path: str, flag: str = "valid") -> None:
+def write_split(df: DataFrame, path: str, flag: str = "valid") -> StructType:
     """Write a frame once, split by a boolean column into two outputs.
 
     Valid and rejected rows land in ``<path>/<flag>=true`` and
-    ``<path>/<flag>=false`` from one pass over the input.
+    ``<path>/<flag>=false`` from one pass over the input.  Returns the schema
+    to read them with, since a side without rows has no files.
     """
     df.write.mode("overwrite").partitionBy(flag).parquet(path)
+    return df.schema
 
 
-def read_split(spark: SparkSession, path: str, flag: str = "valid", value: bool = True) -> DataFrame:
-    """Read one side of a ``write_split`` output."""
-    side = "true" if value else "false"
-    return spark.read.option("basePath", path).parquet(f"{path}/{flag}={side}").drop(flag)
+def read_split(spark: SparkSession, path: str, schema: StructType, flag: str = "valid", value: bool = True) -> DataFrame:
+    """Read one side of a ``write_split`` output; it may have no rows."""
+    return spark.read.schema(schema).parquet(path).where(F.col(flag) == value).drop(flag)
 
 
 def write_batch_atomically(batch: DataFrame, root: str, batch_id: int) -> None:

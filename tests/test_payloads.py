@@ -209,7 +209,7 @@ def test_signup_forms_against_python(spark, root_of):
     root = root_of()
     got = {(r.partition, r.offset): list(r.reasons) for r in registry.signup_form_validate(spark, root).collect()}
     recs = registry.topic_records(spark, f"{root}/topic_log.parquet", "signup_forms", ["value"]).collect()
-    want = {(r.partition, r.offset): _py_signup(bytes(r.value).decode()) for r in recs if r.value is not None}
+    want = {(r.partition, r.offset): ["json"] if r.value is None else _py_signup(bytes(r.value).decode()) for r in recs}
     assert got == want
 
 
