@@ -33,7 +33,11 @@ def bucket_count(docs: DataFrame, text: str) -> int:
 
 
 def pack(buckets: int, docs: np.ndarray, doc: np.ndarray, hashes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket.  ``doc`` gives each hash's place in ``docs`` and must not fall."""
+    """One row for each bucket.  ``doc`` gives each hash's place in ``docs`` and must not fall.
+
+    The first bytes of all hashes stand together, then the second ones and so
+    on, which compresses well where hashes are sorted.
+    """
     bucket = ((mix(hashes) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16)
     order = np.argsort(bucket, kind="stable")
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -44,7 +48,7 @@ def pack(buckets: int, docs: np.ndarray, doc: np.ndarray, hashes: np.ndarray, va
         if len(own):
             first = np.flatnonzero(np.diff(doc[own], prepend=-1))
             runs = np.diff(np.append(first, len(own))).astype("<u4")
-            rows.append((k, docs[doc[own[first]]].tobytes(), runs.tobytes(), low[own].tobytes(), values[own].tobytes()))
+            rows.append((k, docs[doc[own[first]]].tobytes(), runs.tobytes(), low[own].T.tobytes(), values[own].tobytes()))
     columns = list(zip(*rows)) if rows else [[]] * 5
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["bucket", "docs", "runs", "hashes", "values"])
 
@@ -73,7 +77,7 @@ def exchange(docs: DataFrame, key: str, text: str, find: Callable, value: type,
         for bucket in sorted(found):
             rows = found.pop(bucket)
             keys = np.concatenate([np.repeat(np.frombuffer(r[0], np.int64), np.frombuffer(r[1], "<u4")) for r in rows])
-            low = np.concatenate([np.frombuffer(r[2], np.uint8) for r in rows]).reshape(-1, HASH_BYTES)
+            low = np.concatenate([np.frombuffer(r[2], np.uint8).reshape(HASH_BYTES, -1).T for r in rows])
             hashes = np.zeros((len(low), 8), np.uint8)
             hashes[:, :HASH_BYTES] = low
             values = np.concatenate([np.frombuffer(r[3], value) for r in rows])
