@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators import scan
 from recordflow.session import checkpoint_root
 
 TP = ["topic", "partition"]
@@ -152,6 +153,28 @@ def uncommitted(records: DataFrame, commits: DataFrame, group: str, topics: Sequ
     ).drop("next_offset")
 
 
+def lag_history(records: DataFrame, commits: DataFrame, block_seconds: int = 3600) -> DataFrame:
+    """For every commit, the partition's end at that time and how far the commit trailed it.
+
+    A record has arrived once neither it nor one before it is stamped later.
+    Its arrival is thus a running maximum over offsets, and the end at a time a
+    running maximum over arrivals; both scans are cut into blocks.  Copies of a
+    record do not change a maximum, so ``records`` may hold them.
+    """
+    arrived = scan.running(
+        records.select(*TP, "offset", "timestamp"), TP, ["offset"], scan.offset_blocks(), F.col("timestamp"), "max", "time"
+    )
+    ends = arrived.groupBy(*TP, "time").agg((F.max("offset") + 1).alias("end"))
+    asked = commits.groupBy(*TP, "group_id", F.col("commit_time").alias("time")).agg(F.max("next_offset").alias("committed"))
+    events = ends.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    known = scan.running(events, TP, ["time", "asked"], scan.time_blocks("time", block_seconds), F.col("end"), "max", "end_offset")
+    first = records.groupBy(*TP).agg(F.min("offset").alias("first"))
+    end = F.coalesce("end_offset", "first")
+    return known.where("asked").join(first, TP, "left").select(
+        "group_id", *TP, F.col("time").alias("commit_time"), "committed", end.alias("end_offset"), (end - F.col("committed")).alias("lag")
+    )
+
+
 def lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and committed topic partition: committed, end_offset, lag."""
     pos = latest_commits(commits).select("group_id", *TP, F.col("next_offset").alias("committed"))

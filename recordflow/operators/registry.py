@@ -22,8 +22,8 @@ REGISTRY_ROWS = 100_000
 
 
 def with_schema_id(records: DataFrame) -> DataFrame:
-    """Add ``schema_id``: the framed id, null when the value is not framed."""
-    return records.withColumn("schema_id", frame_id("value"))
+    """Add ``schema_id``, unless it is there: the framed id, null when the value is not framed."""
+    return records if "schema_id" in records.columns else records.withColumn("schema_id", frame_id("value"))
 
 
 def lookup(records: DataFrame, registry: DataFrame) -> DataFrame:
@@ -133,11 +133,13 @@ def read_json_versions(records: DataFrame, registry: DataFrame, subject: str, fi
         registry.filter(F.col("subject") == subject).select("schema_id", "version"), REGISTRY_ROWS
     )
     d = with_schema_id(records.filter(F.col("value").isNotNull())).join(versions, "schema_id", "left")
-    doc = J.strict_json(frame_payload("value").cast("string"))
+    d = d.withColumn("_doc", J.strict_json(frame_payload("value").cast("string")))
+    doc = F.col("_doc")
     reason = (
         F.when(F.col("schema_id").isNull(), F.lit("frame"))
         .when(F.col("version").isNull(), F.lit("unknown id"))
         .when(~J.is_object(doc), F.lit("json"))
     )
     typed = [F.when(J.is_string(J.field(doc, f)), J.get(doc, f, "string")).alias(f) for f in fields]
-    return evaluate_once(d.select("*", reason.alias("reason"), *typed).withColumn("valid", F.col("reason").isNull()))
+    read = d.select("*", reason.alias("reason"), *typed).drop("_doc")
+    return evaluate_once(read.withColumn("valid", F.col("reason").isNull()))

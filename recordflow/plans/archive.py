@@ -193,9 +193,9 @@ def partition_skew(spark: SparkSession, root: str) -> DataFrame:
     The share is computed over the per-partition aggregate, one row per
     topic partition.
     """
-    recs = distinct_records(archive(spark, root), ["value"])
-    per = recs.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).alias("value_bytes")
+    sized = archive(spark, root).withColumn("bytes", F.coalesce(F.length("value"), F.lit(0)))
+    per = distinct_records(sized, ["bytes"]).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("bytes").alias("value_bytes")
     )
     w = Window.partitionBy("topic")
     return per.withColumn("share", F.col("records") / F.sum("records").over(w))

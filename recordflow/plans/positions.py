@@ -59,21 +59,26 @@ def first_n_records(
     spark: SparkSession, root: str, topic: str = "purchases", partition: int | None = None,
     start: int | None = None, n: int = 15,
 ) -> DataFrame:
-    """Exactly ``n`` records of one partition from ``start`` in offset order."""
-    firsts = seek(spark, root, topic, partition, start).orderBy("offset").limit(n)
+    """Exactly ``n`` records of one partition from ``start`` in offset order.
+
+    The offsets are found first, so only the payloads of those records are shuffled.
+    """
+    partition, start = _seek_defaults(spark, root, topic, partition, start)
+    here = (F.col("topic") == topic) & (F.col("partition") == F.lit(partition)) & (F.col("offset") >= F.lit(start))
+    offsets = archive(spark, root).where(here).select("offset").distinct().orderBy("offset").limit(n)
+    last = offsets.agg(F.max("offset")).first()[0]
+    firsts = distinct_records(archive(spark, root).where(here & (F.col("offset") <= F.lit(last))), ["key", "value"])
     return firsts.select(F.row_number().over(Window.orderBy("offset")).alias("rank"), "offset", "key", "value")
 
 
 def last_n_records(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     """The records at or after each partition's end offset minus ``n``."""
-    recs = distinct_records(archive(spark, root), ["key", "value", "timestamp"])
-    return P.last_n(recs, n).select("topic", "partition", "offset", "key", "value", "timestamp")
+    return distinct_records(P.last_n(archive(spark, root), n), ["key", "value", "timestamp"])
 
 
 def timestamp_replay(spark: SparkSession, root: str, at: datetime | str = DEFAULT_REPLAY_TIME) -> DataFrame:
     """Every partition replayed from its first record stamped at or after ``at``."""
-    recs = distinct_records(archive(spark, root), ["timestamp"])
-    return P.replay_from_time(recs, at).select("topic", "partition", "offset", "timestamp")
+    return distinct_records(P.replay_from_time(archive(spark, root), at), ["timestamp"])
 
 
 def offsets_for_times(spark: SparkSession, root: str, times: Sequence[datetime | str] = DEFAULT_TIMES) -> DataFrame:
@@ -99,10 +104,13 @@ def uncommitted_records(
     spark: SparkSession, root: str, group: str = "billing-app", topics: Sequence[str] = ("purchases",)
 ) -> DataFrame:
     """Records of ``topics`` the group has not processed yet."""
-    recs = distinct_records(archive(spark, root).filter(F.col("topic").isin(list(topics))), ["key", "value"])
-    return P.uncommitted(recs, commits(spark, root), group, list(topics)).select(
-        "topic", "partition", "offset", "key", "value"
-    )
+    left = P.uncommitted(archive(spark, root), commits(spark, root), group, list(topics))
+    return distinct_records(left, ["key", "value"])
+
+
+def consumer_lag_history(spark: SparkSession, root: str) -> DataFrame:
+    """How far each commit trailed the end its partition had at that time."""
+    return P.lag_history(archive(spark, root), commits(spark, root))
 
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:

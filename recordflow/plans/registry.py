@@ -13,7 +13,7 @@ from recordflow.operators import registry as G
 from recordflow.operators.payloads import evaluate_once
 from recordflow.operators.validation import compile_schema
 from recordflow.session import work_path
-from recordflow.sources.archive import distinct_records, read_archive, table_path, topic_records
+from recordflow.sources.archive import distinct_records, of_topics, read_archive, table_path, topic_records
 from recordflow.sources.sinks import read_split, write_split
 from recordflow.sources.tables import read_registry
 
@@ -43,16 +43,16 @@ def schema_text(spark: SparkSession, root: str, schema_id: int) -> str:
 
 def schema_id_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every framed record's schema id resolved against the registry."""
-    recs = topic_records(spark, table_path(root, "topic_log"), list(FRAMED_TOPICS), ["value"])
-    recs = recs.filter(F.col("value").isNotNull())
-    return G.lookup(recs, registry(spark, root)).select(
+    raw = of_topics(read_archive(spark, table_path(root, "topic_log")), FRAMED_TOPICS).filter(F.col("value").isNotNull())
+    # Only the id is shuffled, not the value that holds it.
+    return G.lookup(distinct_records(G.with_schema_id(raw), ["schema_id"]), registry(spark, root)).select(
         "topic", "partition", "offset", "schema_id", "subject", "version", "schema_type", "deleted", "known"
     )
 
 
 def schema_usage_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Records per topic and schema id, with subject, version and time bounds."""
-    recs = distinct_records(read_archive(spark, table_path(root, "topic_log")), ["value", "timestamp"])
+    recs = distinct_records(G.with_schema_id(read_archive(spark, table_path(root, "topic_log"))), ["schema_id", "timestamp"])
     return G.usage_by_topic(recs, registry(spark, root))
 
 
