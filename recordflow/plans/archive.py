@@ -13,7 +13,8 @@ from recordflow.operators.positions import inventory
 from recordflow.sources.archive import (
     RECORD_COLUMNS,
     distinct_records,
-
+    mark_distinct,
+    of_topics,
     read_archive,
     table_path,
     topic_records,
@@ -93,6 +94,19 @@ def peek_metrics(
     )
 
 
+def flag_retries(records: DataFrame, block_offsets: int = 1 << 20) -> DataFrame:
+    """Each record's id and ``copy``: whether its content equals that of the record just before it.
+
+    Contents are compared, and shuffled, as digests.
+    """
+    content = F.struct("key", "value", F.unix_micros("timestamp").alias("time"), "headers")
+    digest = F.unhex(F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256))
+    recs = distinct_records(records.withColumn("digest", digest), ["digest"])
+    with_prev = scan.previous_row(recs, ["topic", "partition"], "offset", scan.offset_blocks("offset", block_offsets), ["digest"])
+    copy = F.coalesce(F.col("digest") == F.col("prev.digest"), F.lit(False))
+    return with_prev.select("topic", "partition", "offset", copy.alias("copy"))
+
+
 def duplicate_delivery_audit(spark: SparkSession, root: str, block_offsets: int = 1 << 20) -> DataFrame:
     """Records a producer retry wrote twice: equal key, value, timestamp and
     headers to the record just before them in their partition.
@@ -100,15 +114,7 @@ def duplicate_delivery_audit(spark: SparkSession, root: str, block_offsets: int
     ``original_offset`` is the first record of the run of equal neighbours.
     Both scans are blocked by offset ranges, so a hot partition is split.
     """
-    recs = distinct_records(archive(spark, root), ["key", "value", "timestamp", "headers"])
-    blocks = scan.offset_blocks("offset", block_offsets)
-    with_prev = scan.previous_row(recs, ["topic", "partition"], "offset", blocks, ["key", "value", "timestamp", "headers"])
-    same = F.lit(True)
-    for c in ["key", "value", "timestamp", "headers"]:
-        same = same & F.col(c).eqNullSafe(F.col(f"prev.{c}"))
-    flagged = with_prev.withColumn("copy", F.col("prev").isNotNull() & same).select(
-        "topic", "partition", "offset", "copy"
-    )
+    flagged = flag_retries(archive(spark, root), block_offsets)
     runs = scan.running(
         flagged,
         group=["topic", "partition"],
@@ -168,22 +174,25 @@ def topic_inventory(spark: SparkSession, root: str) -> DataFrame:
     return inventory(archive(spark, root).select("topic", "partition", "offset"))
 
 
-def archive_by_topic(spark: SparkSession, source: str, out: str, records_per_file: int = 0) -> None:
+def archive_by_topic(
+    spark: SparkSession, source: str, out: str, records_per_file: int = 0, topics: Sequence[str] | None = None
+) -> None:
     """Rewrite an archive as ``<out>/topic=<name>/`` folders of distinct records.
 
     Readers that need one topic then prune to its folder, and a stream over
     the folders can add topics later without re-reading earlier ones.  Range
     partitioning on (topic, partition, offset) splits a hot partition over
-    several tasks and keeps each output file in offset order.
+    several tasks and keeps each output file in offset order.  The result is
+    marked as free of copies.  ``topics`` limits it to some topics.
     """
-    recs = distinct_records(read_archive(spark, source)).repartitionByRange("topic", "partition", "offset")
+    recs = read_archive(spark, source)
+    recs = distinct_records(recs if topics is None else of_topics(recs, topics)).repartitionByRange("topic", "partition", "offset")
     recs = recs.sortWithinPartitions("topic", "partition", "offset")
     w = recs.write.mode("overwrite").partitionBy("topic")
     if records_per_file:
         w = w.option("maxRecordsPerFile", records_per_file)
     w.parquet(out)
-
-
+    mark_distinct(spark, out)
 
 
 def partition_skew(spark: SparkSession, root: str) -> DataFrame:
@@ -203,11 +212,7 @@ def partition_skew(spark: SparkSession, root: str) -> DataFrame:
 
 def retry_rate_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: records, producer-retry copies among them and their share."""
-    copies = duplicate_delivery_audit(spark, root).groupBy("topic").agg(F.count(F.lit(1)).alias("retry_copies"))
-    recs = distinct_records(archive(spark, root).select("topic", "partition", "offset"), []).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("records")
-    )
-    return recs.join(copies, "topic", "left").select(
-        "topic", "records", F.coalesce("retry_copies", F.lit(0)).alias("retry_copies"),
-        (F.coalesce("retry_copies", F.lit(0)) / F.col("records")).alias("retry_rate"),
+    counted = flag_retries(archive(spark, root)).groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("copy").alias("retry_copies")
     )
+    return counted.withColumn("retry_rate", F.col("retry_copies") / F.col("records"))

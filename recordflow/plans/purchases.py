@@ -68,7 +68,7 @@ def purchase_json_ingest(spark: SparkSession, root: str, out: str | None = None)
     return read_split(spark, out, schema).select("partition", "offset", "key", "firstName", "price")
 
 
-def running_total(spark: SparkSession, root: str, block_seconds: int = 10) -> DataFrame:
+def running_total(spark: SparkSession, root: str, block_seconds: int = 3600) -> DataFrame:
     """Each valid purchase with its customer's running total in record-time order.
 
     Order is (timestamp, partition, offset) per firstName.  The scan is

@@ -41,14 +41,28 @@ RECORD_SCHEMA = T.StructType(
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 RECORD_ID = ["topic", "partition", "offset"]
 
-# Session setting: "true" when the archive holds no copies (for example one
-# compacted with ``plans.archive.archive_by_topic``), so jobs skip the
-# shuffle that drops them.
-DISTINCT_SETTING = "recordflow.archive.distinct"
+# An empty file of this name in an archive's folder says that it holds no
+# copies, so jobs skip the shuffle that drops them.  Spark's readers pass over
+# it, and overwriting the folder removes it.
+DISTINCT_MARK = "_distinct_records"
 
 
-def archive_is_distinct(spark: SparkSession) -> bool:
-    return spark.conf.get(DISTINCT_SETTING, "false").strip().lower() == "true"
+def _marker(spark: SparkSession, path: str):
+    """The file system and place of an archive's marker."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{DISTINCT_MARK}")
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def archive_is_distinct(spark: SparkSession, path: str) -> bool:
+    """Whether the archive at ``path`` is marked as free of copies."""
+    files, place = _marker(spark, path)
+    return is_folder(spark, path) and files.exists(place)
+
+
+def mark_distinct(spark: SparkSession, path: str) -> None:
+    """Mark a folder that was written without copies."""
+    files, place = _marker(spark, path)
+    files.create(place).close()
 
 
 def table_path(root: str, name: str) -> str:
@@ -61,8 +75,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read an archive with the declared record schema, never an inferred one."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    """Read an archive with the declared record schema, never an inferred one.
+
+    The offsets of an archive without copies carry that as metadata, which
+    ``distinct_records`` reads; remove it before a union with other records.
+    """
+    records = spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return records.withMetadata("offset", {DISTINCT_MARK: True}) if archive_is_distinct(spark, path) else records
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -117,16 +136,16 @@ def distinct_records(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """One row per record: drop exact archive copies of (topic, partition, offset).
 
     ``columns`` names the other columns to keep; pruning them before the
-    shuffle keeps the exchange narrow.  When the session says the archive is
-    already distinct (``recordflow.archive.distinct``), no shuffle is made.  The shuffle is keyed on the record
-    id, which has no hot values, so it spreads evenly whatever the skew of
-    keys or topics.
+    shuffle keeps the exchange narrow.  Records of an archive that is marked as
+    free of copies are not shuffled.  The shuffle is keyed on the record id,
+    which has no hot values, so it spreads evenly whatever the skew of keys or
+    topics.
     """
     keep = list(RECORD_ID)
     for c in columns if columns is not None else RECORD_COLUMNS:
         if c not in keep:
             keep.append(c)
-    if archive_is_distinct(df.sparkSession):
+    if df.schema["offset"].metadata.get(DISTINCT_MARK):
         return df.select(*keep)
     return df.select(*keep).dropDuplicates(RECORD_ID)
 

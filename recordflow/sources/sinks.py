@@ -76,6 +76,15 @@ def write_batch_atomically(batch: DataFrame, root: str, batch_id: int) -> None:
     Each batch owns the folder ``microbatch=<id>``; it is written with
     overwrite semantics through Spark's commit protocol, so files of an
     aborted attempt never become visible and a retried batch replaces its
-    earlier output instead of adding to it.
+    earlier output instead of adding to it.  ``read_batches`` passes over a
+    batch whose write has not committed.
     """
     batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/microbatch={batch_id}")
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Rows of the committed micro-batches below ``root``; none if there is no such batch."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/microbatch=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    folders = [f.getPath().getParent().toString() for f in found or []]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import avro
 from recordflow.operators import positions as P
-from recordflow.plans import billing, sales, snapshots
+from recordflow.plans import billing, invoice_rules, sales, snapshots
 from recordflow.sources.archive import RECORD_SCHEMA
 from recordflow.sources.tables import BOOK_SCHEMA, COMMIT_SCHEMA
 from recordflow.streaming import jobs
@@ -138,3 +138,15 @@ def test_partitions_days_apart_lose_no_record(spark, tmp_path):
         new.coalesce(1).write.mode("append").parquet(source)
         got = jobs.windowed_word_count_stream(spark, "", out=out, archive=source)
     assert got.count() == 2
+
+
+def test_violations_are_located(spark, folder, tmp_path):
+    bad = {"StoreID": 1, "createdTime": 4.0, "numberOfItem": 4.5, "customerCardNo": None, "free": [], "totalAmount": None}
+    bad |= {"DeliveryAddress": {"city": "x", "a/b~": 1}, "invoiceLineItems": [ITEM, None, ITEM | {"ItemQty": "2"}]}
+    values = [json.dumps(bad), json.dumps({"invoiceLineItems": [ITEM], "DeliveryAddress": None}), "{} x", "[]", None]
+    root = folder([record("pos_invoices", k, v) for k, v in enumerate(values)])
+    got = {tuple(r)[1:] for r in invoice_rules.invoice_schema_violations(spark, root, out=str(tmp_path / "out")).collect()}
+    assert got == {
+        (0, "/StoreID", "string"), (0, "/numberOfItem", "integer"), (0, "/totalAmount", "number"), (0, "/DeliveryAddress/a~1b~0", "string"),
+        (0, "/invoiceLineItems/1", "object"), (0, "/invoiceLineItems/2/ItemQty", "integer"), (2, "", "json"), (3, "", "object"),
+    }
