@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordflow.llm.texts import mix, slices
+from recordflow.llm.texts import SLICE_BYTES, mix, slices
 
 BUCKET_BYTES = 40 << 20  # text for each bucket beyond the first ones
 LEAST_BUCKETS = 32
@@ -53,18 +53,19 @@ def pack(buckets: int, docs: np.ndarray, doc: np.ndarray, hashes: np.ndarray, va
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["bucket", "docs", "runs", "hashes", "values"])
 
 
-def exchange(docs: DataFrame, key: str, text: str, find: Callable, value: type, schema: StructType | str, meet: Callable, buckets: int) -> DataFrame:
+def exchange(docs: DataFrame, key: str, text: str, find: Callable, value: type, schema: StructType | str, meet: Callable, buckets: int, most: int = SLICE_BYTES) -> DataFrame:
     """What ``meet`` makes of each bucket.
 
     ``find`` takes an Arrow text array and the keys beside it, and returns the
     text number, hash and ``value`` of every item, ordered by text.  ``meet``
     takes the keys, hashes and values of all items of a bucket and returns
-    record batches of ``schema``.  Rows without a key are left out.
+    record batches of ``schema``.  ``most`` is about how many bytes of text are
+    packed at once.  Rows without a key are left out.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column(1)):
+            for start, stop in slices(batch.column(1), most):
                 keys = batch.column(0).slice(start, stop - start).to_numpy(zero_copy_only=False).astype(np.int64)
                 doc, hashes, values = find(batch.column(1).slice(start, stop - start), keys)
                 yield pack(buckets, keys, doc, hashes, values.astype(value))

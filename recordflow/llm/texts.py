@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from pyspark.sql.pandas.types import to_arrow_type
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+STEP = 1 << 16
 _MULTIPLIER = 0x9E3779B97F4A7C17
 _RANDOM = np.random.default_rng(20_260_101).integers(1, 2**64, 512, dtype=np.uint64) | np.uint64(1)
 
@@ -56,12 +57,15 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-@functools.lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_MULTIPLIER, -1, 2**64)
-    up, down = np.full(n, _MULTIPLIER, np.uint64), np.full(n, inverse, np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+@functools.lru_cache(maxsize=2)
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` from 0 to ``STEP`` - 1, and those of its ``STEP``-th power; a product of two gives any other."""
+    tables = []
+    for factor in (base, pow(base, STEP, 2**64)):
+        table = np.full(STEP, factor, np.uint64)
+        table[0] = 1
+        tables.append(np.multiply.accumulate(table))
+    return tables[0], tables[1]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -73,11 +77,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """One hash for each byte range of ``data``; equal bytes give equal hashes."""
-    size = 1 << max(21, int(len(data)).bit_length())
-    up, down = _powers(size)
+    small, large = _powers(_MULTIPLIER)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_RANDOM[data] * up[: len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    for k in range(0, len(data), STEP):
+        part = data[k : k + STEP]
+        total[k + 1 : k + 1 + len(part)] = _RANDOM[part] * (small[: len(part)] * large[k // STEP])
+    np.cumsum(total, out=total)
+    small, large = _powers(pow(_MULTIPLIER, -1, 2**64))
+    return mix((total[end] - total[start]) * (small[start % STEP] * large[start // STEP]) + (end - start).astype(np.uint64))
 
 
 def words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray = NOT_SPACE) -> Words:
