@@ -21,6 +21,7 @@ from recordflow.llm import (
     suffix_tree_lm,
     token_codes,
 )
+from recordflow.llm.texts import words
 
 SCHEMA = "doc_id long, text string, row string, found int"  # with column names that the operators use themselves
 
@@ -180,3 +181,9 @@ def test_next_byte_chances_sum_to_one(texts):
     for context in (b"word ", b" word", b"zzzzz", b"abcde"):
         after = np.array([int.from_bytes(context + bytes([k]), "big") for k in range(256)], np.uint64)
         assert abs((10 ** suffix_tree_lm.log_chances(after, tree)).sum() - 1) < 1e-6
+
+
+def test_equal_words_have_one_hash_anywhere_in_a_long_text():
+    data = np.frombuffer(b"some few words " * 20_000, np.uint8)
+    found = words(data, np.array([0, len(data)]))
+    assert len(found.hash) == 60_000 and len(np.unique(found.hash)) == 3
