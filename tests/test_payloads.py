@@ -375,3 +375,10 @@ def test_framed_export_checks_supplied_schema(spark):
     assert bytes(out[0].value) == b"\x00\x00\x00\x00\x05" + b'{"myField1":13,"myField2":"some text here"}'
     assert (out[0].valid, list(out[0].reasons)) == (True, [])
     assert (out[1].valid, list(out[1].reasons)) == (False, ["type:myField1"])
+
+
+def test_other_fields_must_meet_the_additional_schema(spark):
+    reasons = compile_schema({"type": "object", "properties": {"a": {"type": "string"}}, "additionalProperties": {"type": "integer"}})
+    texts = ['{"a": "x", "b": 1}', '{"a": "x", "b": "y", "c": null}', '{"a": 1}', "[]"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, doc string").select("k", reasons(F.col("doc")).alias("r")).orderBy("k").collect()
+    assert [r["r"] for r in rows] == [[], ["type:b", "type:c"], ["type:a"], ["json"]]
