@@ -96,6 +96,17 @@ def test_passages(docs, empty):
     assert substring_dedup.repeated_passages(empty).count() == 0
 
 
+def test_passages_begin_with_common_phrases(spark):
+    rng = random.Random(6)
+    phrases = [sentence(rng, 20) for _ in range(3)]
+    early = [f"{sentence(rng, 30)} {a} {b[:60]} {sentence(rng, 30)}" for a, b in zip(phrases, phrases[1:] + [""])]
+    early += [f"{sentence(rng, 30)} {phrases[1][40:]} {phrases[2]} {sentence(rng, 30)}", f"{sentence(rng, 30)} {phrases[0][40:]} {phrases[1]} {sentence(rng, 30)}"]
+    late = [f"{sentence(rng, 30)} {' '.join(phrases)} {sentence(rng, 30)}" for _ in range(2)]
+    rows = spark.createDataFrame([*enumerate(early), *enumerate(late, 900)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["first_word"], r["n_words"], r["partners"], r["original"]) for r in substring_dedup.repeated_passages(rows).collect()}
+    assert found == {900: (30, 60, [901], True), 901: (30, 60, [900], False)}
+
+
 def test_benchmark_matches(spark, docs, empty, texts):
     items = spark.createDataFrame([(7, " ".join(texts[13].split()[5:25])), (8, "one"), (9, None)], "item_id int, text string")
     found = decontaminate.match_benchmark(docs, items).withColumn("hit", decontaminate.words_hit(F.col("matches")))
