@@ -107,6 +107,14 @@ def test_passages_begin_with_common_phrases(spark):
     assert found == {900: (30, 60, [901], True), 901: (30, 60, [900], False)}
 
 
+def test_unrelated_words_part_passages(spark):
+    rng = random.Random(7)
+    one, two, long = sentence(rng, 20), sentence(rng, 20), sentence(rng, 35)
+    texts = [f"{one} {sentence(rng, 25)} {two}", f"{one} {sentence(rng, 25)} {two}", f"{sentence(rng, 9)} {long}", f"{one} {long}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert substring_dedup.repeated_passages(rows).count() == 0
+
+
 def test_benchmark_matches(spark, docs, empty, texts):
     items = spark.createDataFrame([(7, " ".join(texts[13].split()[5:25])), (8, "one"), (9, None)], "item_id int, text string")
     found = decontaminate.match_benchmark(docs, items).withColumn("hit", decontaminate.words_hit(F.col("matches")))
