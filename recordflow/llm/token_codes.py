@@ -15,7 +15,9 @@ a lost executor leaves no half-written one.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -103,8 +105,6 @@ def _memory(vocabulary: str) -> Memory:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-
     [line_break] = tokenizer.encode("\n", add_special_tokens=False).ids
 
     def encode(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,10 +127,29 @@ def _memory(vocabulary: str) -> Memory:
     return Memory(encode)
 
 
+@functools.lru_cache(maxsize=1)
+def _added_tokens(vocabulary: str) -> re.Pattern[bytes] | None:
+    """Texts such as <|endoftext|> that the tokenizer takes as one token before it splits the rest."""
+    contents = sorted((t["content"].encode() for t in json.loads(vocabulary)["added_tokens"]), key=len, reverse=True)
+    return re.compile(b"|".join(map(re.escape, contents))) if contents else None
+
+
+def _part_starts(data: np.ndarray, offsets: np.ndarray, vocabulary: str) -> np.ndarray:
+    """``word_starts``, with each added token as a part of its own."""
+    first, added, raw = word_starts(data), _added_tokens(vocabulary), data.tobytes()
+    if added and added.search(raw):
+        for begin, stop in zip(offsets.tolist(), offsets[1:].tolist()):
+            for match in added.finditer(raw, begin, stop):
+                first[match.start() : match.end()] = False
+                first[match.start()] = True
+                first[match.end() : match.end() + 1] = True
+    return first
+
+
 def _code(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, pa.Array]:
     """How many ids each text has with the end id, and their levels."""
     data, offsets = flat(texts)
-    start, end, text = cut(word_starts(data), offsets)
+    start, end, text = cut(_part_starts(data, offsets, vocabulary), offsets)
     length, ids = _memory(vocabulary)(data, start, end)
     size = np.bincount(text, weights=length, minlength=len(texts)).astype(np.int64)
     stop = np.cumsum(size).tolist()

@@ -154,6 +154,18 @@ def test_token_codes(spark, docs, texts, tmp_path):
         before += len(want)
 
 
+def test_added_tokens_have_one_id():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, mark = Tokenizer.from_file(path), "<|endoftext|>"
+    texts = [f"a {mark} b", f"{mark}{mark}\n\nx", f"x\n{mark}\ny{mark}", "a <|endof", "text|> b", f"one,{mark}two  {mark} ", mark]
+    with open(path, encoding="utf-8") as file:
+        levels = token_codes._code(pa.array(texts), file.read())[1].to_pylist()
+    got = [token_codes.decode_levels([tuple(level.values()) for level in one]).tolist()[:-1] for one in levels]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_chats_are_read_back(spark):
     said = "</s>[] <user> &lt; \\ [x] &"  # made up to hold the template's own marks
     rows = [(1, 2, "assistant", said), (1, 0, "user", said), (1, 1, "user", None), (2, None, None, ""), (None, 0, "assistant", "a")]
