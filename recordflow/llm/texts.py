@@ -7,6 +7,7 @@ time.  Words are compared by 64-bit hashes of their bytes.
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 SLICE_BYTES = 1 << 20
 STEP = 1 << 16
+LONG = 128  # bytes of a range that is hashed on its own
 _MULTIPLIER = 0x9E3779B97F4A7C17
 _RANDOM = np.random.default_rng(20_260_101).integers(1, 2**64, 512, dtype=np.uint64) | np.uint64(1)
 
@@ -84,7 +86,10 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
         total[k + 1 : k + 1 + len(part)] = _RANDOM[part] * (small[: len(part)] * large[k // STEP])
     np.cumsum(total, out=total)
     small, large = _powers(pow(_MULTIPLIER, -1, 2**64))
-    return mix((total[end] - total[start]) * (small[start % STEP] * large[start // STEP]) + (end - start).astype(np.uint64))
+    found = mix((total[end] - total[start]) * (small[start % STEP] * large[start // STEP]) + (end - start).astype(np.uint64))
+    for k in np.flatnonzero(end - start > LONG).tolist():  # sums of powers modulo 2^64 are equal for some long ranges
+        found[k] = int.from_bytes(hashlib.blake2b(data[start[k] : end[k]], digest_size=8).digest())
+    return found
 
 
 def words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray = NOT_SPACE) -> Words:
