@@ -47,6 +47,7 @@ def flag_late(
     seconds: int = WINDOW_SECONDS,
     block_offsets: int = 1 << 20,
     keep_stream_time: bool = False,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``window_start`` and ``late`` to distinct records.
 
@@ -56,6 +57,8 @@ def flag_late(
     A record is late when its window end plus grace is at or before the
     largest timestamp at lower offsets of its topic partition.  The running
     maximum is a blocked scan over offsets, so a hot partition is split.
+    ``newest`` gives the largest timestamp (``start``) of each topic partition
+    in records that came before these.
     """
     d = scan.running(
         df,
@@ -66,6 +69,7 @@ def flag_late(
         how="max",
         out="_prior_max",
         inclusive=False,
+        start=newest,
     )
     start = window_start("timestamp", seconds)
     end_plus_grace = F.unix_micros(start) + F.lit((seconds + grace_seconds) * 1_000_000)

@@ -8,6 +8,10 @@ so small), and the two are combined.  A hot topic partition or customer is
 then spread over as many tasks as it has blocks.  The join of block
 prefixes and the per-block window share one hash partitioning on
 (group, block), so the big side is shuffled once.
+
+Rows and block totals both come from the input, which is therefore written
+to the checkpoint folder first: it is read and decoded once, whatever made it.
+Hand in the columns that the result needs and no others.
 """
 
 from __future__ import annotations
@@ -17,9 +21,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.session import checkpoint_root
+
 BLOCK = "_block"
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` in the checkpoint folder, so that later steps do not compute it again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def offset_blocks(offset: str = "offset", size: int = 1 << 20) -> Column:
     """Blocks of ``size`` consecutive offsets."""
     return F.floor(F.col(offset) / F.lit(size)).cast("bigint")
@@ -39,21 +51,27 @@ def running(
     how: str,
     out: str,
     inclusive: bool = True,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the running ``how`` ('sum' or 'max') of ``value`` over rows
     of the same group ordered by ``order``, up to and including the row
     (``inclusive``) or strictly before it.
 
     ``block`` must not decrease along ``order`` within a group.  Group
-    columns must not be null.
+    columns must not be null.  ``start`` has the group columns and ``start``,
+    the value that a group's scan goes on from; groups it lacks begin anew.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    d = df.withColumns({BLOCK: block, "_v": value})
+    d = written_once(df.withColumns({BLOCK: block, "_v": value}))
     frame_end = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*group, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     per_block = d.groupBy(*group, BLOCK).agg(agg("_v").alias("_total"))
     w_b = Window.partitionBy(*group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     before = per_block.select(*group, BLOCK, agg("_total").over(w_b).alias("_before"))
+    if start is not None:
+        first, then = F.col("_start"), F.col("_before")
+        both = F.greatest(first, then) if how == "max" else F.coalesce(first + then, first, then)
+        before = before.join(start.select(*group, F.col("start").alias("_start")), group, "left").withColumn("_before", both).drop("_start")
     joined = d.join(before, [*group, BLOCK], "left")
     within = agg("_v").over(w_in)
     if how == "sum":
@@ -79,7 +97,7 @@ def previous_row(
     Rows must be unique in (group, order).
     """
     fields = [order, *[c for c in cols if c != order]]
-    d = df.withColumn(BLOCK, block)
+    d = written_once(df.withColumn(BLOCK, block))
     row = F.struct(*[F.col(c) for c in fields])
     w_in = Window.partitionBy(*group, BLOCK).orderBy(order)
     last = d.groupBy(*group, BLOCK).agg(F.max_by(row, F.col(order)).alias("_last"))
@@ -98,7 +116,7 @@ def global_rank(df: DataFrame, group: Sequence[str], order: str, block_size: int
     counts, one row per block, are summed in order to give each block's
     first rank, and rows are numbered within their block.
     """
-    d = df.withColumn(BLOCK, F.floor(F.col(order) / F.lit(block_size)).cast("bigint"))
+    d = written_once(df.withColumn(BLOCK, F.floor(F.col(order) / F.lit(block_size)).cast("bigint")))
     sizes = d.groupBy(*group, BLOCK).count()
     w_all = Window.orderBy(*group, BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*group, BLOCK, F.coalesce(F.sum("count").over(w_all), F.lit(0)).alias("_first"))

@@ -75,7 +75,7 @@ def running_total(spark: SparkSession, root: str, block_seconds: int = 3600) ->
     blocked by record time so a customer with a large share of all
     purchases is still summed by many tasks.
     """
-    p = valid_purchases(spark, root).withColumn("price", F.col("price").cast("bigint"))
+    p = valid_purchases(spark, root).select("partition", "offset", "timestamp", "firstName", F.col("price").cast("bigint").alias("price"))
     totals = scan.running(
         p,
         group=["firstName"],

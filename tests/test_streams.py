@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 
 from recordflow.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA
 from recordflow.sources.sinks import write_batch_atomically
-from recordflow.streaming import jobs, state
+from recordflow.streaming import jobs
+from recordflow.streaming.deliveries import BLOCK, SEEN
+from recordflow.streaming.ledger import Ledger
 from tests.conftest import data_dir
 
 
@@ -46,7 +48,7 @@ def test_copy_resumes_exactly_once(spark, tmp_path):
     _drop_file(spark, b, src, "b")
     jobs.copy_archive(spark, src, out, ck)
     jobs.copy_archive(spark, src, out, ck)
-    got = sorted(r.offset for r in spark.read.parquet(out).collect())
+    got = sorted(r.offset for r in jobs.copied(spark, out).collect())
     assert got == list(range(7))
 
 
@@ -85,37 +87,118 @@ def test_bounded_ingest_laws(spark):
     assert len(ids) == len(got)
 
 
+def _line(offset, partition, seconds, word="x"):
+    return ("text_lines", partition, offset, word, seconds)
+
+
 def test_running_totals_continue_across_runs(spark, tmp_path):
-    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
     prices = [[1, 5], [45], [46], [6], [70]]
     offset = 0
     for i, batch in enumerate(prices):
         rows = [("purchases", 0, offset + j, '{"firstName":"Ana","price":%d}' % p, offset + j) for j, p in enumerate(batch)]
         offset += len(batch)
         _drop_file(spark, _records(spark, rows), src, f"f{i}")
-        stream = jobs.record_stream(spark, src, "purchases")
-        valid = jobs.decode_json(stream, jobs.PURCHASE).filter("valid").select(
-            "partition", "offset", "firstName", F.col("price").cast("bigint").alias("price"))
-        totals = state.running_totals(valid, "firstName", "price")
-        jobs.run(jobs.file_sink(totals, out), ck)
-    got = [r.total for r in spark.read.parquet(out).orderBy("offset").collect()]
-    assert got == [1, 6, 51, 97, 103, 173]
+        got = jobs.stateful_running_total_stream(spark, "", out=out, archive=src)
+    assert [r.total for r in got.orderBy("offset").collect()] == [1, 6, 51, 97, 103, 173]
 
 
-def test_per_partition_lateness_across_batches(spark, tmp_path):
-    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+def test_a_batch_run_again_changes_nothing(spark, tmp_path):
+    """Spark repeats a micro-batch whose end it has not recorded."""
     out = str(tmp_path / "out")
+    rows = [("purchases", 0, k, '{"firstName":"Ana","price":1}', k) for k in range(5)]
+    steps = []
+    src = str(tmp_path / "src")
+    _drop_file(spark, _records(spark, rows), src, "a")
+
+    def step(ledger, new, number):
+        steps.append(number)
+        return {"rows": new}, {}
+
+    handle = jobs.deliver(out, step)
+    batch = _records(spark, rows + rows[:2])
+    handle(batch, 0)
+    handle(batch, 0)
+    handle(batch, 1)
+    assert steps == [0, 1]
+    assert Ledger(spark, out).rows("rows", RECORD_SCHEMA).count() == 5
+
+
+def test_a_failed_batch_shows_none_of_its_tables(spark, tmp_path):
+    ledger, good = Ledger(spark, str(tmp_path / "out")), spark.range(10)
+    bad = good.withColumn("id", F.when(F.col("id") == 7, F.raise_error(F.lit("boom"))).otherwise(F.col("id")))
+    with pytest.raises(Exception):
+        ledger.commit(0, {"bills": good, "positions": bad})
+    assert ledger.rows("bills", good.schema).count() == 0 and ledger.commits() == []
+    ledger.commit(0, {"bills": good, "positions": good})
+    ledger.commit(0, {"bills": good, "positions": good})
+    assert ledger.rows("bills", good.schema).count() == ledger.rows("positions", good.schema).count() == 10
+
+
+def test_state_stays_newest_over_snapshots(spark, tmp_path):
+    ledger, want = Ledger(spark, str(tmp_path / "out")), {}
+    for n in range(23):
+        rows = [(k, n) for k in range(n, n + 3)]
+        want.update(rows)
+        changed = spark.createDataFrame(rows, "k long, v long")
+        ledger.commit(2 * n, {}, {"s": (changed, ["k"], lambda: F.col("v") < 5)})
+    assert len(ledger._batches("s-whole")) == 2
+    newest = lambda settled: dict(map(tuple, ledger.newest("s", ["k"], changed.schema, settled).collect()))
+    assert newest(True) == want
+    assert newest(False) == {k: v for k, v in want.items() if v >= 5}
+
+
+def test_offsets_seen_are_kept_as_runs(spark, tmp_path):
+    """Copies, repeats in later batches and offsets out of order; made-up records."""
+    out = str(tmp_path / "out")
+    handle = jobs.deliver(out, lambda ledger, new, number: ({"rows": new}, {}))
+    arrivals = [[0, 1, 2, 2, 5], [1, 2, 3], [10, 9, 4, 4], [6, 7, 8, 0, 10], [300_000, 299_999]]
+    for number, offsets in enumerate(arrivals):
+        handle(_records(spark, [("t", 0, o, f"v{o}", o) for o in offsets]), number)
+    got = sorted(r.offset for r in Ledger(spark, out).rows("rows", RECORD_SCHEMA).collect())
+    assert got == [*range(11), 299_999, 300_000]
+    seen = Ledger(spark, out).newest("seen", BLOCK, SEEN).collect()
+    assert sorted([tuple(run) for run in r.runs] for r in seen) == [[(0, 10)], [(299_999, 300_000)]]
+
+
+def test_per_partition_lateness_across_batches(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
     # record times in seconds; grace 0, so a record is late once a later window's record was seen before it
     batches = [[1, 5], [45], [46], [6], [70]]
     offset = 0
     for i, b in enumerate(batches):
-        rows = [("w", 0, offset + j, "x", s) for j, s in enumerate(b)]
+        rows = [_line(offset + j, 0, s) for j, s in enumerate(b)]
         offset += len(b)
         _drop_file(spark, _records(spark, rows), src, f"f{i}")
-        on_time = state.drop_late_per_partition(jobs.record_stream(spark, src, "w"), 0, 20)
-        jobs.run(jobs.file_sink(on_time.select("offset", "timestamp"), out), ck)
-    kept = sorted(r.offset for r in spark.read.parquet(out).collect())
-    assert kept == [0, 1, 2, 3, 5]
+        got = jobs.windowed_word_count_stream(spark, "", 0, out=out, archive=src)
+    assert sorted(r["count"] for r in got.collect()) == [1, 2, 2]
+
+
+def test_a_partition_days_behind_loses_nothing(spark, tmp_path):
+    """Three runs; partition 1 first appears in the second, five days behind partition 0."""
+    src, out, day = str(tmp_path / "src"), str(tmp_path / "out"), 86_400
+    runs = [
+        [_line(0, 0, 0, "old"), _line(1, 0, 5 * day, "new")],
+        [_line(0, 1, 40, "behind"), _line(1, 1, 41, "behind")],
+        [_line(2, 1, 42, "behind"), _line(3, 1, 6 * day, "new"), _line(2, 0, 9 * day, "end"), _line(4, 1, 9 * day, "end")],
+    ]
+    seen = []
+    for i, rows in enumerate(runs):
+        _drop_file(spark, _records(spark, rows), src, f"f{i}")
+        got = jobs.final_windowed_word_count_stream(spark, "", out=out, archive=src, complete=False).collect()
+        seen.append(sorted((r.word, r["count"]) for r in got))
+    assert seen == [[("old", 1)], [("old", 1)], [("behind", 3), ("new", 1), ("new", 1), ("old", 1)]]
+
+
+def test_complete_input_closes_windows_by_its_newest_record(spark, tmp_path):
+    src, out, day = str(tmp_path / "src"), str(tmp_path / "out"), 86_400
+    found = []
+    for i, rows in enumerate([[_line(0, 0, 0, "old"), _line(1, 0, 5 * day, "new")], [_line(0, 1, 40, "behind"), _line(1, 1, 1, "old")]]):
+        _drop_file(spark, _records(spark, rows), src, f"f{i}")
+        got = jobs.final_windowed_word_count_stream(spark, "", out=out, archive=src).collect()
+        found.append(sorted((r.word, r["count"]) for r in got))
+    assert found == [[("old", 1)], [("behind", 1), ("old", 1)]]
+    assert [r["count"] for r in Ledger(spark, out).rows("missed", T.StructType(jobs.OPEN.fields[:3])).collect()] == [1]
 
 
 def test_parallel_streams_keep_apart(spark):
