@@ -4,45 +4,57 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordflow.functions import json as J
 from recordflow.functions.text import text
-from recordflow.operators import positions as P
+from recordflow.operators import scan
 from recordflow.operators.payloads import decode_json, evaluate_once
 from recordflow.plans.dead_letters import dead_letters
+from recordflow.plans.loads import ends, group_start, new_records
 from recordflow.plans.purchases import PURCHASE, TOPIC
 from recordflow.session import work_path
 from recordflow.sources.archive import distinct_records, of_topics, read_archive, table_path
 from recordflow.sources.sinks import as_records, publish, read_split, write_split
-from recordflow.sources.tables import read_commits
+from recordflow.streaming.ledger import Ledger
+
+
+CUSTOMERS = T.StructType(
+    [T.StructField("firstName", T.StringType()), T.StructField("billed_before", T.LongType()),
+     T.StructField("new_purchases", T.LongType()), T.StructField("total", T.LongType())]
+)
 
 
 def billing_catch_up(spark: SparkSession, root: str, group: str = "billing-app", out: str | None = None) -> DataFrame:
     """Each customer's total with the purchases that ``group`` had not billed yet.
 
-    Purchases below the group's position are billed already.  Saves the totals
-    in ``<out>/totals``, publishes a bill for each customer with new purchases,
-    and last writes the group's new positions to ``<out>/positions``.  Both the
-    bills and the positions come from one listing of the archive's files.
+    Totals, a bill for each customer with new purchases, and the group's new
+    positions go to the ledger at ``out`` in one commit, so a crash leaves all
+    of them as they were.  A later run goes on from there and decodes only the
+    purchases past those positions.  The first one has no saved totals: what
+    lies below the group's position is then summed from the topic.
     """
-    out = out or work_path(spark, "billing_catch_up")
+    ledger = Ledger(spark, out or work_path(spark, "billing_catch_up"))
+    number = max(ledger.commits(), default=-1) + 1
     raw = of_topics(read_archive(spark, table_path(root, "topic_log")), TOPIC)
-    commits = read_commits(spark, table_path(root, "consumer_commits"))
-    position = P.bounded_broadcast(P.group_positions(commits.where(F.col("topic") == TOPIC), group).drop("topic"))
-    valid = decode_json(distinct_records(raw, ["value"]), PURCHASE).where("valid").join(position, "partition", "left")
+    start = group_start(spark, root, ledger, group, TOPIC)
+    records = distinct_records(new_records(raw, start) if number else raw, ["value"])
+    valid = decode_json(records, PURCHASE).where("valid").join(start, "partition", "left")
     new = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     price = F.col("price").cast("bigint")
     bills = valid.groupBy("firstName").agg(
-        F.coalesce(F.sum(F.when(~new, price)), F.lit(0)).alias("billed_before"),
-        F.count_if(new).alias("new_purchases"),
-        F.sum(price).alias("total"),
+        F.coalesce(F.sum(F.when(~new, price)), F.lit(0)).alias("old"), F.count_if(new).alias("n"), F.coalesce(F.sum(F.when(new, price)), F.lit(0)).alias("more")
     )
-    bills.write.mode("overwrite").parquet(f"{out}/totals")
-    saved = spark.read.schema(bills.schema).parquet(f"{out}/totals")
+    saved = ledger.newest("customers", ["firstName"], CUSTOMERS).select("firstName", F.col("total").alias("saved"), F.col("new_purchases").alias("were_new"))
+    both = bills.join(saved, "firstName", "full").where("saved is null or n > 0 or were_new > 0")
+    before = F.coalesce("saved", "old")
+    customers = scan.written_once(both.select(
+        "firstName", before.alias("billed_before"), F.coalesce("n", F.lit(0)).alias("new_purchases"), (before + F.coalesce("more", F.lit(0))).alias("total")
+    ))
     bill = J.compact_json(("firstName", F.col("firstName")), ("totalAmount", F.col("total")))
-    publish(as_records(saved.where("new_purchases > 0"), bill, key="firstName"), out, "bills")
-    P.commit_processed(raw, commits, group, [TOPIC]).write.mode("overwrite").parquet(f"{out}/positions")
-    return saved
+    tables = {"bills": as_records(customers.where("new_purchases > 0"), bill, key="firstName")}
+    ledger.commit(number, tables, {"customers": (customers, ["firstName"], None), "positions": (ends(raw), ["partition"], None)})
+    return ledger.newest("customers", ["firstName"], CUSTOMERS)
 
 
 def dead_letter_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -50,13 +50,17 @@ def _first_failure(checks: list[tuple[str, Column]], prefix: str = "") -> Column
 
 
 def decoded_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """All invoice records, decoded; see ``decode_invoices``."""
+    return decode_invoices(topic_records(spark, table_path(root, "topic_log"), TOPIC, ["partition", "offset", "value"]))
+
+
+def decode_invoices(recs: DataFrame) -> DataFrame:
     """Invoices with typed scalar fields, address, items and ``reason``.
 
     A record is read when it is one strict JSON object whose present fields
     (nested address and line-item fields too) have their declared JSON
-    types, JSON null allowed.
+    types, JSON null allowed.  Records without a value are left out.
     """
-    recs = topic_records(spark, table_path(root, "topic_log"), TOPIC, ["partition", "offset", "value"])
     parsed = recs.filter(F.col("value").isNotNull()).withColumn("_text", text("value"))
     parsed = parsed.withColumn("_doc", J.strict_json(F.col("_text")))
     doc = F.col("_doc")

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 SNAPSHOT_EVERY = 10
 COMMITS, WHOLE, SETTLED = "_commits", "-whole", "-settled"
@@ -56,7 +56,7 @@ class Ledger:
         """The newest value of every key of a state table, with the settled ones on request."""
         whole = self._batches(name + WHOLE)[-1:]
         later = [n for n in self._batches(name) if not whole or n > whole[0]]
-        numbered = StructType(schema.fields).add("_batch", "long")
+        numbered = StructType([*schema.fields, StructField("_batch", LongType())])
         changes = self._read(name, later, numbered)
         if whole:
             changes = changes.unionByName(self._read(name + WHOLE, whole, numbered))

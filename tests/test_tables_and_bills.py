@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import avro
 from recordflow.operators import positions as P
-from recordflow.plans import billing, invoice_rules, sales, snapshots
+from recordflow.functions.partitioning import murmur2
+from recordflow.plans import billing, invoice_rules, loads, sales, snapshots
 from recordflow.sources.archive import RECORD_SCHEMA
 from recordflow.sources.tables import BOOK_SCHEMA, COMMIT_SCHEMA
 from recordflow.streaming import jobs
+from recordflow.streaming.ledger import Ledger
 
 DAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -67,9 +69,15 @@ def test_bills_do_not_change_after_the_commit(spark, folder, tmp_path):
     commits = [("billing-app", "purchases", 0, 2, at(0), None)]
     first = billing.billing_catch_up(spark, folder(records, commits), out=str(tmp_path / "one"))
     assert {tuple(r) for r in first.collect()} == {("Ana", 3, 1, 7), ("Bo", 0, 1, 8)}
-    moved = spark.read.parquet(str(tmp_path / "one" / "positions")).collect()
+    moved = Ledger(spark, str(tmp_path / "one")).newest("positions", ["partition"], loads.POSITIONS).collect()
     assert [(r.partition, r.next_offset) for r in moved] == [(0, 5)]
-    commits += [("billing-app", r.topic, r.partition, r.next_offset, at(9), None) for r in moved]
+    same = billing.billing_catch_up(spark, folder(records, commits), out=str(tmp_path / "one"))
+    assert {tuple(r) for r in same.collect()} == {("Ana", 7, 0, 7), ("Bo", 8, 0, 8)}
+    records += [record("purchases", 7, '{"firstName":"Bo","price":1}')]
+    more = billing.billing_catch_up(spark, folder(records, commits), out=str(tmp_path / "one"))
+    assert {tuple(r) for r in more.collect()} == {("Ana", 7, 0, 7), ("Bo", 8, 1, 9)}
+    records.pop()
+    commits += [("billing-app", "purchases", r.partition, r.next_offset, at(9), None) for r in moved]
     again = billing.billing_catch_up(spark, folder(records, commits), out=str(tmp_path / "two"))
     assert {tuple(r) for r in again.collect()} == {("Ana", 7, 0, 7), ("Bo", 8, 0, 8)}
 
@@ -150,3 +158,37 @@ def test_violations_are_located(spark, folder, tmp_path):
         (0, "/StoreID", "string"), (0, "/numberOfItem", "integer"), (0, "/totalAmount", "number"), (0, "/DeliveryAddress/a~1b~0", "string"),
         (0, "/invoiceLineItems/1", "object"), (0, "/invoiceLineItems/2/ItemQty", "integer"), (2, "", "json"), (3, "", "object"),
     }
+
+
+def test_invoices_load_with_their_positions_or_not_at_all(spark, folder, tmp_path, monkeypatch):
+    """Made-up invoices: two readable, one broken, one without a value."""
+    values = ['{"invoiceNumber":"1","invoiceLineItems":[{"ItemCode":"A"},null,{"ItemCode":"B"}]}', "{}", '{"invoiceNumber":1}', None]
+    records = [record("pos_invoices", k, v) for k, v in enumerate(values)]
+    root, out = folder(records, [("invoice-loader", "pos_invoices", 0, 0, at(0), None)]), str(tmp_path / "out")
+    with monkeypatch.context() as m:
+        m.setattr(Ledger, "_mark", lambda self, number: (_ for _ in ()).throw(OSError("stopped before the commit")))
+        with pytest.raises(OSError):
+            loads.invoice_atomic_load(spark, root, out=out)
+    ledger = Ledger(spark, out)
+    assert ledger.commits() == [] and ledger.newest("positions", ["partition"], loads.POSITIONS).count() == 0
+    got = loads.invoice_atomic_load(spark, root, out=out).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [(0, "invoices", 2, 4), (1, "invoices", 0, 4), (2, "quarantine", 0, 4), (3, "quarantine", 0, 4)]
+    assert loads.invoice_atomic_load(spark, root, out=out).count() == 0
+    root = folder(records + [record("pos_invoices", 9, "{}")])
+    assert [tuple(r) for r in loads.invoice_atomic_load(spark, root, out=out).collect()] == [(0, 9, "invoices", 0, 10)]
+
+
+def test_keys_go_where_producers_put_them(spark, folder, tmp_path):
+    """Hashes that public producers give for these keys."""
+    known = {"": 275646681, "21": -973932308, "foobar": -790332482, "a-little-bit-long-string": -985981536, "a-little-bit-longer-string": -1486304829}
+    rows = spark.createDataFrame([(k.encode(), v) for k, v in known.items()], "key binary, hash long").select("hash", murmur2("key").alias("got"))
+    assert all(r.got == r.hash % 2**32 for r in rows.collect())
+    records = [record("purchases", 3 * k, f"v{k}", f"k{k % 7}" if k % 5 else None, partition=k % 3) for k in range(60)]
+    got = loads.topic_repartition(spark, folder(records), partitions=4, out=str(tmp_path / "out")).collect()
+    assert len(got) == 60 and len({(bytes(r.key), r.partition) for r in got if r.key is not None}) == 7
+    for p in range(4):
+        own = sorted((r for r in got if r.partition == p), key=lambda r: r.offset)
+        assert [r.offset for r in own] == list(range(len(own)))
+        for source in range(3):
+            order = [r.source_offset for r in own if r.source_partition == source]
+            assert order == sorted(order)
