@@ -22,10 +22,11 @@ from recordflow.llm.exchange import bucket_count, exchange, groups
 from recordflow.llm.texts import flat, mix, read_table, shingles, slices, words
 from recordflow.session import work_path
 
-SEED, WINDOW = 6, 3
+SEED, WINDOW = 6, 5
 GAP_COST = 0.25  # matched words that a word between two segments costs
 LEAST_ALIKE = 0.8  # share of a passage's words that agree
 LEAST_WORDS = 50  # a passage has more words than that
+LEAST_SPAN = 40  # words over which a document and a later partner must share seeds to be compared; a whole copied passage does
 PLACES = "doc_id long, partner long, word int, seed long, rank int, size int"
 ALIGNED = "doc_id long, partner long, first_word int, end_word int, matched_words int, partner_word int"
 COVERS = "array<struct<first_word:int,end_word:int,earlier:boolean>>"
@@ -113,7 +114,7 @@ def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in slices(batch.column(1)):
             found = words(*flat(batch.column(1).slice(start, stop - start)))
-            ends, low = found.per_text(stop - start), found.hash.astype("<u4")
+            ends, low = found.per_text(stop - start), found.hash.astype("<u2")
             rows = pa.array([low[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), rows], ["doc_id", "words"])
 
@@ -256,7 +257,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc, partner, one, two in zip(*(c.to_pylist() for c in batch.columns[:2]), *batch.columns[2:]):
-            texts = (np.frombuffer(x.as_buffer(), "<u4") for x in (one, two))
+            texts = (np.frombuffer(x.as_buffer(), "<u2") for x in (one, two))
             rows += [(doc, partner, *found) for found in align(*texts)]
         columns = np.array(rows, np.int64).reshape(-1, 6).T
         yield _batch([*columns[:2], *columns[2:].astype(np.int32)], ALIGNED)
@@ -331,11 +332,13 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         left = still_open(left, found.groupBy("doc_id").agg(F.collect_list(cover).alias("covers")), low)
         if left.isEmpty():
             break
-        after = places.where(F.col("rank").between(low, 2 * low)).select("seed", F.col("doc_id").alias("partner"))
-        named = left.select("doc_id", "seed").join(after, "seed").where(F.col("partner") != F.col("doc_id")).select("doc_id", "partner").distinct()
+        after = places.where(F.col("rank") < 4 * low + 3).select("seed", F.col("doc_id").alias("partner"), F.col("rank").alias("newest"))
+        named = left.select("doc_id", "seed", "word").join(after, "seed").where(F.col("partner") != F.col("doc_id"))
+        span = (F.max("word") - F.min("word") + SEED).alias("span")
+        named = named.groupBy("doc_id", "partner").agg(span, F.max("newest").alias("newest")).where((F.col("newest") >= low) & (F.col("span") >= LEAST_SPAN)).select("doc_id", "partner")
         fresh = stored(named.join(pairs, ["doc_id", "partner"], "left_anti"), f"pairs-{low}")
         pairs, found = pairs.union(fresh), found.union(compare(fresh, f"found-{low}"))
-        low = 2 * low + 1
+        low = 4 * low + 3
     passages = found.groupBy("doc_id").agg(F.collect_list(F.struct("partner", "first_word", "end_word", "matched_words", "partner_word")).alias("found"))
     return passages.mapInArrow(_merge, PASSAGES).withColumnRenamed("doc_id", key)
 
