@@ -11,7 +11,7 @@ inside them are written as named entities, which reading turns back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BEGIN, END, NEXT = "<s>", "</s>", "[]"
@@ -33,25 +33,34 @@ def unescape(text: Column) -> Column:
 
 
 def format_chats(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
-    """One row per conversation: its key and the ``formatted`` text.
-
-    Turns are ordered by number, then role and text; null numbers come first
-    and repeated rows stay.  A null text or role is empty, and rows without a
-    key form one conversation.  An empty table gives no rows.  The turns of a
-    conversation meet in one row, since they become one text; conversations
-    spread over all tasks.
+    """One row per conversation: its key, the ``formatted`` text and its ``loss_mask``.
+
+    The mask has the character range (``start``, ``end``, from 0, the end not
+    included) of every assistant text, in order; a model learns those and no
+    other characters.  Turns are ordered by number, then role and text; null
+    numbers come first and repeated rows stay.  A null text or role is empty,
+    and rows without a key form one conversation.  An empty table gives no
+    rows.  The turns of a conversation meet in one row, since they become one
+    text; conversations spread over all tasks.
     """
-    said = F.struct(F.col(turn), escape(F.coalesce(F.col(role), F.lit(""))).alias("role"), escape(F.coalesce(F.col(text), F.lit(""))).alias("text"))
-    chats = turns.select(F.col(key), said.alias("said")).groupBy(key).agg(F.sort_array(F.collect_list("said")).alias("said"))
-    ordered = F.col("said")
-    merged = F.transform(
-        ordered,
-        lambda t, k: F.concat(
-            F.when((k > 0) & (F.get(ordered, k - 1)["role"] == t["role"]), F.lit(NEXT)).otherwise(F.concat(F.lit("<"), t["role"], F.lit(">"))),
-            t["text"],
-        ),
-    )
-    return chats.select(key, F.concat(F.lit(BEGIN), F.array_join(merged, ""), F.lit(END)).alias("formatted"))
+    said = turns.select(F.col(key), F.col(turn).alias("_turn"), *(escape(F.coalesce(F.col(c), F.lit(""))).alias(n) for c, n in ((role, "_role"), (text, "_text"))))
+    order = Window.partitionBy(key).orderBy("_turn", "_role", "_text")
+    same = F.coalesce(F.lag("_role").over(order) == F.col("_role"), F.lit(False))
+    mark = F.when(same, F.lit(NEXT)).otherwise(F.concat(F.lit("<"), F.col("_role"), F.lit(">")))
+    marked = said.withColumns({"_number": F.row_number().over(order), "_mark": mark})
+    size = F.length("_mark") + F.length("_text")
+    end = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) + len(BEGIN)
+    placed = marked.withColumn("_end", end)
+    part = F.struct("_number", F.concat("_mark", "_text").alias("part"), (F.col("_end") - F.length("_text")).alias("start"), F.col("_end").alias("end"), (F.col("_role") == LEARNED_ROLE).alias("learned"))
+    chats = placed.groupBy(key).agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    formatted = F.concat(F.lit(BEGIN), F.array_join(F.transform("parts", lambda p: p["part"]), ""), F.lit(END))
+    mask = F.transform(F.filter("parts", lambda p: p["learned"]), lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))
+    return chats.select(key, formatted.alias("formatted"), mask.alias("loss_mask"))
+
+
+def under_mask(formatted: Column, mask: Column) -> Column:
+    """The texts that a loss mask covers, in order and unescaped."""
+    return F.transform(mask, lambda r: unescape(F.substring(formatted, (r["start"] + 1).cast("int"), (r["end"] - r["start"]).cast("int"))))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -71,10 +80,10 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role and text of every turn, each followed by a
     line feed.  ``loss_chars`` and ``loss_sha256`` cover what a model learns:
-    the assistant's texts, joined without marks.
+    all text under the loss mask, joined without marks.
     """
     read = format_chats(turns).withColumn("read", read_turns(F.col("formatted")))
-    learned = F.array_join(F.transform(F.filter("read", lambda t: t["role"] == LEARNED_ROLE), lambda t: t["text"]), "")
+    learned = F.array_join(under_mask(F.col("formatted"), F.col("loss_mask")), "")
     said = F.array_join(F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
         "conv_id",

@@ -71,7 +71,10 @@ def _find(texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 def _meet(keys: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each document's shingles that another one has too, with their number of documents."""
-    order = np.argsort(hashes)
+    order = np.lexsort((keys, hashes))
+    again = np.zeros(len(order), bool)  # from a row that repeats a document
+    again[1:] = (hashes[order[1:]] == hashes[order[:-1]]) & (keys[order[1:]] == keys[order[:-1]])
+    order = order[~again]
     start, count = groups(hashes[order])
     many = np.repeat(count, count)
     order, many = order[many > 1], many[many > 1]
@@ -228,8 +231,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     The component is the smallest key that links lead to, the document's own
     included.  A document of fewer than five words has its whole word sequence
     as one shingle; one without words, or null, links to nothing.  Keys must be
-    whole numbers.  Rows without a key stay, without a component; rows that
-    repeat a key are each compared as they are.  An empty table gives no rows.
+    whole numbers.  Rows without a key stay, without a component.  Rows that
+    repeat a key must repeat its text too; they count as one document and have
+    its result each.  An empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
     own = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))

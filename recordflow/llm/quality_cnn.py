@@ -8,6 +8,7 @@ through one logistic unit.  Training and scoring are plain numpy.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from recordflow.llm.texts import annotate, flat, read_table
 
 WIDTH, FILTERS, HALF_CHUNK = 5, 16, 128
 TRAINING_ROWS = 3000  # labelled documents that training reads
-TRAINING_CHUNKS = 12  # spread over each of them
+CHUNKS_AT_ONCE = 1024  # that training looks at together
 THRESHOLD = 0.3
 
 
@@ -75,22 +76,43 @@ def score(texts: pa.Array, model: Model) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -60, 60)))
 
 
-def _chunks(texts: list[bytes], rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``TRAINING_CHUNKS`` chunks from all over each text, and the text that each is from."""
-    length = 2 * HALF_CHUNK + WIDTH - 1
-    rows, owner = [], []
-    for k, text in enumerate(texts):
-        starts = np.arange(0, max(1, len(text) - HALF_CHUNK), HALF_CHUNK)
-        if len(starts) > TRAINING_CHUNKS:
-            starts = np.sort(rng.choice(starts, TRAINING_CHUNKS, replace=False))
-        for s in starts:
-            rows.append(text[s : s + length].ljust(length, b"\0"))
-            owner.append(k)
-    return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, length), np.array(owner, int)
+def _chunks(text: bytes) -> np.ndarray:
+    """The overlapping chunks that cover a text, one a row, without copying it for each."""
+    halves = max(2, -(-(len(text) + WIDTH) // HALF_CHUNK))
+    padded = np.frombuffer(text.ljust(halves * HALF_CHUNK + WIDTH - 1, b"\0"), np.uint8)
+    return np.lib.stride_tricks.sliding_window_view(padded, 2 * HALF_CHUNK + WIDTH - 1)[::HALF_CHUNK]
+
+
+def _together(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """The chunks of all texts in order, about ``CHUNKS_AT_ONCE`` at a time."""
+    held: list[np.ndarray] = []
+    for chunks in texts:
+        for k in range(0, len(chunks), CHUNKS_AT_ONCE):
+            held.append(chunks[k : k + CHUNKS_AT_ONCE])
+            if sum(map(len, held)) >= CHUNKS_AT_ONCE:
+                yield np.concatenate(held)
+                held = []
+    if held:
+        yield np.concatenate(held)
+
+
+def _strongest(texts: list[np.ndarray], filters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Largest response of each filter in each chunk, and the ``WIDTH`` bytes that gave it."""
+    peaks, seen = [], []
+    for x in _together(texts):
+        n = x.shape[1] - WIDTH + 1
+        places = x.astype(np.intp)
+        total = np.take(filters[0], places[:, :n], axis=0, mode="clip")
+        for j in range(1, WIDTH):
+            total += np.take(filters[j], places[:, j : j + n], axis=0, mode="clip")
+        best = total.argmax(axis=1)
+        peaks.append(np.take_along_axis(total, best[:, None], 1)[:, 0])
+        seen.append(np.stack([np.take_along_axis(x, best + j, 1) for j in range(WIDTH)]))
+    return np.concatenate(peaks), np.concatenate(seen, axis=1)
 
 
 def train(texts: list[str | None], labels: list[int], seed: int = 7, epochs: int = 6, batch: int = 32, rate: float = 0.01) -> Model:
-    """Fit filters and weights with Adam on the logistic loss, both classes weighted alike.
+    """Fit filters and weights on whole texts, with Adam on the logistic loss, both classes weighted alike.
 
     With no rows, or labels of one kind only, the model gives their share
     (one half for none) to every text.
@@ -114,14 +136,10 @@ def train(texts: list[str | None], labels: list[int], seed: int = 7, epochs: int
         order = rng.permutation(len(y))
         for begin in range(0, len(order), batch):
             own = order[begin : begin + batch]
-            x, of = _chunks([raw[k] for k in own], rng)
-            n = x.shape[1] - WIDTH + 1
-            bytes_at = x.astype(np.intp)
-            total = np.take(p[0][0], bytes_at[:, :n], axis=0, mode="clip")
-            for j in range(1, WIDTH):
-                total += np.take(p[0][j], bytes_at[:, j : j + n], axis=0, mode="clip")
-            best = total.argmax(axis=1)
-            peak = np.take_along_axis(total, best[:, None], 1)[:, 0] + p[1]
+            whole = [_chunks(raw[k]) for k in own]
+            of = np.repeat(np.arange(len(own)), [len(x) for x in whole])
+            peak, seen = _strongest(whole, p[0])
+            peak += p[1]
             active = np.maximum(peak, 0)
             per = np.bincount(of, minlength=len(own)).astype(np.float32)
             pooled = np.zeros((len(own), FILTERS), np.float32)
@@ -132,7 +150,7 @@ def train(texts: list[str | None], labels: list[int], seed: int = 7, epochs: int
             down = (error / per)[of, None] * p[2] * (peak > 0)
             grad = [np.zeros_like(p[0]), down.sum(0), pooled.T @ error, np.array([error.sum()], np.float32)]
             for j in range(WIDTH):
-                np.add.at(grad[0][j], (np.take_along_axis(x, best + j, 1), places[None, :]), down)
+                np.add.at(grad[0][j], (seen[j], places[None, :]), down)
             step += 1
             for k, g in enumerate(grad):
                 first[k] += 0.1 * (g - first[k])

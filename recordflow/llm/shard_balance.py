@@ -3,8 +3,10 @@
 Equal texts form one group.  A partial partition starts as one group in one
 of the shards.  The two partial partitions with the largest spread between
 their fullest and emptiest shard are joined again and again, fullest to
-emptiest, until one is left.  Tasks do this for their own groups; the few
-partitions that they end with, one for each task, are joined in the same way.
+emptiest, until one is left.  Each task does this for its own groups, half of
+them first, then half of the rest and so on, and so packs them into lumps of
+falling size.  The lumps of all tasks are then joined in the same way, each free
+to go to any shard, so small ones make up for a group that fills a lump alone.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from recordflow.llm.texts import read_table
 from recordflow.session import checkpoint_root
 
 SHARDS = 16
+LEVELS = 8  # sizes of lumps, each half of the one before
 BLOCK_ROWS = 1_000_000  # rows that one task numbers
 HOT = 1000  # groups with more than one in so many rows are broadcast; there are fewer than that
 
@@ -57,15 +60,22 @@ def difference(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shard of each group among the groups of this task, with the task's number."""
+    """The lump of each group among the groups of this task, with the task's number."""
     from pyspark import TaskContext
 
     rows = [b for b in batches if len(b)]
     if rows:
         own = pa.Table.from_batches(rows).combine_chunks()
-        parts = np.zeros((len(own), SHARDS), np.int64)
-        parts[:, 0] = own["bytes"].to_numpy()
-        where = difference(parts)[1][:, 0]
+        size = own["bytes"].to_numpy()
+        place = np.empty(len(own), np.int64)
+        place[np.argsort(-size, kind="stable")] = np.arange(1, len(own) + 1)
+        level = np.minimum(np.log2(place & -place).astype(np.int64), LEVELS - 1)
+        where = level * SHARDS
+        for k in np.unique(level).tolist():
+            chosen = np.flatnonzero(level == k)
+            parts = np.zeros((len(chosen), SHARDS), np.int64)
+            parts[:, 0] = size[chosen]
+            where[chosen] += difference(parts)[1][:, 0]
         task = np.full(len(own), TaskContext.get().partitionId())
         yield from own.append_column("task", pa.array(task, pa.int32())).append_column("part", pa.array(where, pa.int32())).to_batches()
 
@@ -86,15 +96,11 @@ def balance(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     group = ["hash", "text_crc32", "size"]
     groups = rows.groupBy(*group).agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     local = groups.repartition("hash").mapInArrow(_local, "hash long, text_crc32 long, size long, bytes long, n long, task int, part int").checkpoint()
-    sums = local.groupBy("task", "part").agg(F.sum("bytes").alias("bytes")).collect()  # SHARDS numbers from each task
-    tasks = sorted({r["task"] for r in sums})
-    parts = np.zeros((max(1, len(tasks)), SHARDS), np.int64)
-    for r in sums:
-        parts[tasks.index(r["task"]), r["part"]] = r["bytes"]
-    where = difference(parts)[1]
-    final = docs.sparkSession.createDataFrame(
-        [(t, p, int(where[k, p])) for k, t in enumerate(tasks) for p in range(SHARDS)], "task int, part int, shard int"
-    )
+    sums = local.groupBy("task", "part").agg(F.sum("bytes").alias("bytes")).collect()  # SHARDS * LEVELS numbers from each task
+    lumps = np.zeros((max(1, len(sums)), SHARDS), np.int64)
+    lumps[: len(sums), 0] = [r["bytes"] for r in sums]
+    where = difference(lumps)[1][:, 0].tolist()
+    final = docs.sparkSession.createDataFrame([(r["task"], r["part"], shard) for r, shard in zip(sums, where)], "task int, part int, shard int")
     placed = local.join(F.broadcast(final), ["task", "part"]).select(*group, "n", "shard")
     hot = placed.where(F.col("n") * HOT > rows.count()).select(*group, F.col("shard").alias("hot_shard"))
     marked = rows.join(F.broadcast(hot), group, "left")

@@ -51,6 +51,15 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_repeated_rows_link_no_unlike_documents(spark):
+    """Two documents that share two thirds of their words, each stored twice."""
+    rng = random.Random(8)
+    both = sentence(rng, 200)
+    rows = [(k, f"{both} {sentence(rng, 100)}") for k in (1, 2)] * 2
+    got = jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(1, 1), (1, 1), (2, 2), (2, 2)]
+
+
 def test_exact_copies(docs, empty, texts):
     got = {r["doc_id"]: r for r in exact_dedup.mark_copies(docs).collect()}
     for k, text in enumerate(texts):
@@ -175,6 +184,42 @@ def test_chats_are_read_back(spark):
     assert got == {1: [("user", said), ("user", ""), ("assistant", said)], 2: [("", "")], None: [("assistant", "a")]}
 
 
+def test_loss_mask_covers_what_the_assistant_said(spark):
+    """Made-up turns; the mask's ranges and the digests against plain Python."""
+    said = "<b> [x] & é漢😀"
+    rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, "assistant", "two"), (1, 3, "user", ""), (1, 4, "assistant", None), (2, 0, "user", "a")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    chats = {r["conv_id"]: r for r in chat_format.format_chats(turns).collect()}
+    covered = [chats[1]["formatted"][r["start"] : r["end"]] for r in chats[1]["loss_mask"]]
+    assert covered == ["&lt;b&gt; &lsqb;x&rsqb; &amp; é漢😀", "two", ""] and chats[2]["loss_mask"] == []
+    got = {r["conv_id"]: r for r in chat_format.chat_digests(turns).collect()}
+    for k in (1, 2):
+        own = [(role, text or "") for conv, _, role, text in rows if conv == k]
+        learned = "".join(text for role, text in own if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        assert (got[k]["n_turns"], got[k]["loss_chars"], got[k]["formatted_chars"]) == (len(own), len(learned), len(chats[k]["formatted"]))
+        assert got[k]["turns_sha256"] == hashlib.sha256(whole.encode()).hexdigest()
+        assert got[k]["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+
+
+def test_a_large_group_leaves_shards_even(spark):
+    """One text in many copies has 4% of all bytes; 32 tasks share the rest."""
+    wanted = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        own = spark.range(12_000).select(F.col("id").alias("doc_id"), F.expr("repeat(cast(id as string), cast(1 + id % 40 as int))").alias("text"))
+        total = own.agg(F.sum(F.length("text") + 1)).first()[0]
+        copies = spark.range(total // 24 // 1001).select((F.col("id") + 20_000).alias("doc_id"), F.expr("repeat('x', 1000)").alias("text"))
+        sizes = [r["n"] for r in shard_balance.balance(own.union(copies)).groupBy("shard").agg(F.sum("size").alias("n")).collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    mean = sum(sizes) / shard_balance.SHARDS
+    assert len(sizes) == shard_balance.SHARDS and max(abs(n - mean) for n in sizes) <= 0.01 * mean
+
+
 def test_shards_are_even(docs, empty, texts):
     rows = shard_balance.number_slots(shard_balance.balance(docs)).collect()
     assert len(rows) == len(texts)
