@@ -19,6 +19,7 @@ from recordflow.sources.archive import (
     table_path,
     topic_records,
 )
+from recordflow.sources.spans import write_spans
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +184,9 @@ def archive_by_topic(
     the folders can add topics later without re-reading earlier ones.  Range
     partitioning on (topic, partition, offset) splits a hot partition over
     several tasks and keeps each output file in offset order.  The result is
-    marked as free of copies.  ``topics`` limits it to some topics.
+    marked as free of copies, and the offsets and times in each file are saved
+    beside them, so that jobs on positions open only files they need.
+    ``topics`` limits it to some topics.
     """
     recs = read_archive(spark, source)
     recs = distinct_records(recs if topics is None else of_topics(recs, topics)).repartitionByRange("topic", "partition", "offset")
@@ -193,6 +196,7 @@ def archive_by_topic(
         w = w.option("maxRecordsPerFile", records_per_file)
     w.parquet(out)
     mark_distinct(spark, out)
+    write_spans(spark, out)
 
 
 def partition_skew(spark: SparkSession, root: str) -> DataFrame:

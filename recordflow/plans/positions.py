@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import positions as P
 from recordflow.sources.archive import distinct_records, read_archive, table_path
+from recordflow.sources.spans import read_from, saved_spans
 from recordflow.sources.tables import read_commits
 
 DEFAULT_REPLAY_TIME = datetime(2026, 3, 5, tzinfo=timezone.utc)
@@ -25,27 +26,31 @@ def commits(spark: SparkSession, root: str) -> DataFrame:
     return read_commits(spark, table_path(root, "consumer_commits"))
 
 
-def _seek_defaults(spark, root, topic, partition, start):
-    """Fill in partition (smallest of the topic) and start (its first offset + 15).
+def _from(spark: SparkSession, root: str, topic: str, partition: int | None, start: int | None) -> DataFrame:
+    """Records of one partition from an offset on.
 
-    Only two numbers travel to the driver; they become literal filters that
-    reach the Parquet scan.
+    Without a partition it is the topic's smallest, without a start its first
+    offset + 15.  Only two numbers travel to the driver; they become literal
+    filters that reach the Parquet scan, and an archive with saved spans is
+    opened only where they lead.
     """
-    recs = archive(spark, root).filter(F.col("topic") == topic)
+    path = table_path(root, "topic_log")
+    spans = saved_spans(spark, path)
+    recs = (spans.withColumn("offset", F.col("first")) if spans is not None else archive(spark, root)).filter(F.col("topic") == topic)
     if partition is None:
         partition = recs.agg(F.min("partition")).first()[0]
     if start is None:
         first = recs.filter(F.col("partition") == partition).agg(F.min("offset")).first()[0]
         start = None if first is None else first + 15
-    return partition, start
+    here = (F.col("topic") == topic) & (F.col("partition") == F.lit(partition)) & (F.col("offset") >= F.lit(start))
+    if spans is not None:
+        bounds = spark.createDataFrame([(topic, partition, start)], "topic string, partition int, bound long")
+        return read_from(spark, path, spans, bounds).where(here)
+    return archive(spark, root).where(here)
 
 
 def seek(spark: SparkSession, root: str, topic: str, partition: int | None, start: int | None) -> DataFrame:
-    partition, start = _seek_defaults(spark, root, topic, partition, start)
-    recs = archive(spark, root).filter(
-        (F.col("topic") == topic) & (F.col("partition") == F.lit(partition)) & (F.col("offset") >= F.lit(start))
-    )
-    return distinct_records(recs, ["key", "value", "timestamp"])
+    return distinct_records(_from(spark, root, topic, partition, start), ["key", "value", "timestamp"])
 
 
 def offset_seek_scan(
@@ -63,22 +68,28 @@ def first_n_records(
 
     The offsets are found first, so only the payloads of those records are shuffled.
     """
-    partition, start = _seek_defaults(spark, root, topic, partition, start)
-    here = (F.col("topic") == topic) & (F.col("partition") == F.lit(partition)) & (F.col("offset") >= F.lit(start))
-    offsets = archive(spark, root).where(here).select("offset").distinct().orderBy("offset").limit(n)
+    recs = _from(spark, root, topic, partition, start)
+    offsets = recs.select("offset").distinct().orderBy("offset").limit(n)
     last = offsets.agg(F.max("offset")).first()[0]
-    firsts = distinct_records(archive(spark, root).where(here & (F.col("offset") <= F.lit(last))), ["key", "value"])
+    firsts = distinct_records(recs.where(F.col("offset") <= F.lit(last)), ["key", "value"])
     return firsts.select(F.row_number().over(Window.orderBy("offset")).alias("rank"), "offset", "key", "value")
 
 
 def last_n_records(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     """The records at or after each partition's end offset minus ``n``."""
-    return distinct_records(P.last_n(archive(spark, root), n), ["key", "value", "timestamp"])
+    path = table_path(root, "topic_log")
+    spans = saved_spans(spark, path)
+    bounds = None if spans is None else spans.groupBy(*P.TP).agg((F.max("last") + 1 - F.lit(n)).alias("bound"))
+    return distinct_records(P.last_n(read_from(spark, path, spans, bounds), n), ["key", "value", "timestamp"])
 
 
 def timestamp_replay(spark: SparkSession, root: str, at: datetime | str = DEFAULT_REPLAY_TIME) -> DataFrame:
     """Every partition replayed from its first record stamped at or after ``at``."""
-    return distinct_records(P.replay_from_time(archive(spark, root), at), ["timestamp"])
+    path = table_path(root, "topic_log")
+    spans = saved_spans(spark, path)
+    # The first record to replay is in a file whose latest time is late enough, or in no file at all.
+    bounds = None if spans is None else spans.where(F.col("latest") >= F.lit(at).cast("timestamp")).groupBy(*P.TP).agg(F.min("first").alias("bound"))
+    return distinct_records(P.replay_from_time(read_from(spark, path, spans, bounds), at), ["timestamp"])
 
 
 def offsets_for_times(spark: SparkSession, root: str, times: Sequence[datetime | str] = DEFAULT_TIMES) -> DataFrame:
