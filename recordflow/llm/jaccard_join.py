@@ -71,10 +71,13 @@ def _find(texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 def _meet(keys: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each document's shingles that another one has too, with their number of documents."""
-    order = np.lexsort((keys, hashes))
-    again = np.zeros(len(order), bool)  # from a row that repeats a document
-    again[1:] = (hashes[order[1:]] == hashes[order[:-1]]) & (keys[order[1:]] == keys[order[:-1]])
-    order = order[~again]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    if len(np.unique(keys[first])) < len(first):  # rows that repeat a document
+        order = np.lexsort((keys, hashes))
+        again = (np.diff(hashes[order]) == 0) & (np.diff(keys[order]) == 0)
+        new = order[np.append(True, ~again)]
+        keys, hashes, sizes = keys[new], hashes[new], sizes[new]
+    order = np.argsort(hashes)
     start, count = groups(hashes[order])
     many = np.repeat(count, count)
     order, many = order[many > 1], many[many > 1]
