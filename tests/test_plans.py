@@ -3,7 +3,7 @@ are pruned, and small position tables are broadcast after their check."""
 
 import re
 
-from recordflow.plans import positions, purchases, text_lines
+from recordflow.plans import archive, positions, purchases, text_lines
 from tests.conftest import data_dir
 
 
@@ -33,3 +33,9 @@ def test_copy_removal_shuffles_on_the_record_id(spark):
     parts = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     ids = [p for p in parts if "offset" in p]
     assert ids and all("topic" in p and "partition" in p for p in ids)
+
+
+def test_ordered_scans_read_their_input_once(spark):
+    """Rows and block totals come from the stored input, so the plan that joins them opens no archive file."""
+    for job in (archive.late_records, archive.duplicate_delivery_audit, purchases.running_total):
+        assert "FileScan" not in plan_of(job(spark, data_dir("0.001")))
