@@ -175,6 +175,39 @@ def lag_history(records: DataFrame, commits: DataFrame, block_seconds: int = 360
     )
 
 
+def repeated_spans(commits: DataFrame, block_seconds: int = 3600) -> DataFrame:
+    """Ranges of offsets that a group processed more than once, with how often.
+
+    Each commit adds the offsets from the one before it (inclusive) to its own
+    (exclusive); the first adds all below it, and one that moves back adds none.
+    Ends of ranges are summed up in order of offset, both scans in blocks.
+    """
+    at = commits.groupBy("group_id", *TP, "commit_time").agg(F.max("next_offset").alias("to"))
+    group = ["group_id", *TP]
+    moves = scan.previous_row(at, group, "commit_time", scan.time_blocks("commit_time", block_seconds), ["to"])
+    moves = moves.select(*group, F.coalesce("prev.to", F.lit(0).cast("bigint")).alias("from"), "to").where(F.col("to") > F.col("from"))
+    ends = F.array(F.struct(F.col("from").alias("offset"), F.lit(1).alias("step")), F.struct(F.col("to").alias("offset"), F.lit(-1).alias("step")))
+    ends = moves.select(*group, F.inline(ends)).groupBy(*group, "offset").agg(F.sum("step").alias("step")).where("step != 0")
+    depth = scan.running(ends, group, ["offset"], scan.offset_blocks(), F.col("step"), "sum", "times").drop("step")
+    # Read backwards, the row before a range's start is its end.
+    depth = depth.withColumn("back", -F.col("offset"))
+    spans = scan.previous_row(depth, group, "back", scan.offset_blocks("back"), ["offset"], out="next")
+    return spans.where("times > 1").select(*group, F.col("offset").alias("from"), F.col("next.offset").alias("to"), "times")
+
+
+def reprocessed(records: DataFrame, commits: DataFrame, block: int = 4096) -> DataFrame:
+    """Every record that a group processed more than once, with how often.
+
+    Ranges and records meet by blocks of offsets, so a long range or a large
+    partition spreads over many tasks.  ``records`` must not hold copies.
+    """
+    spans = repeated_spans(commits)
+    blocks = F.sequence(F.floor(F.col("from") / block), F.floor((F.col("to") - 1) / block))
+    spans = spans.withColumn("_block", F.explode(blocks))
+    met = records.withColumn("_block", F.floor(F.col("offset") / block)).join(spans, [*TP, "_block"])
+    return met.where((F.col("offset") >= F.col("from")) & (F.col("offset") < F.col("to"))).select("group_id", *TP, "offset", "times")
+
+
 def lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and committed topic partition: committed, end_offset, lag."""
     pos = latest_commits(commits).select("group_id", *TP, F.col("next_offset").alias("committed"))

@@ -56,4 +56,50 @@ def invoice_schema_violations(spark: SparkSession, root: str, schema: str = INVO
     found = locate_violations(schema)(text("value"))
     checked = evaluate_once(records.select("partition", "offset", "value", found.alias("violations")))
     written = write_split(checked.withColumn("valid", F.size("violations") == 0), out)
-    return read_split(spark, out, written, value=False).select("partition", "offset", F.inline("violations"))
+    broken = read_split(spark, out, written, value=False).select("partition", "offset", F.inline("violations"))
+    return broken.select("partition", "offset", "path", "expected")
+
+
+# What a stricter schema might ask of invoices: their number, total and items, and an address to deliver to.
+STRICTER_SCHEMA = json.dumps(
+    {
+        "$schema": "http://json-schema.org/draft-07/schema#",
+        "definitions": {
+            "item": {
+                "type": "object",
+                "properties": {"ItemCode": {"type": "string", "minLength": 1}, "ItemQty": {"type": "integer"}},
+                "required": ["ItemCode", "ItemQty"],
+            }
+        },
+        "type": "object",
+        "properties": {
+            "totalAmount": {"type": "number"},
+            "invoiceLineItems": {"type": "array", "items": {"$ref": "#/definitions/item"}},
+        },
+        "required": ["invoiceNumber", "totalAmount", "invoiceLineItems"],
+        "if": {"properties": {"DeliveryType": {"const": "HOME-DELIVERY"}}, "required": ["DeliveryType"]},
+        "then": {
+            "properties": {"DeliveryAddress": {"type": "object", "required": ["city"]}},
+            "required": ["DeliveryAddress"],
+        },
+    }
+)
+
+
+def schema_change_impact(spark: SparkSession, root: str, schema: str = STRICTER_SCHEMA) -> DataFrame:
+    """Which rules of a schema the archived invoices break, how often, and in how many invoices.
+
+    Run it before a schema is registered.  Each task first counts an invoice's
+    violations by rule, so one row per rule and task is shuffled.  In ``path``
+    every place in an array is written ``*``.
+    """
+    records = topic_records(spark, table_path(root, "topic_log"), TOPIC, ["value"]).where(F.col("value").isNotNull())
+    found = F.transform(locate_violations(schema, any_index=True)(text("value")), lambda e: F.struct(e["path"], e["keyword"]))
+    found = evaluate_once(records.select(found.alias("found")))
+    rules = F.transform(
+        F.array_distinct("found"),
+        lambda rule: F.struct(rule["path"], rule["keyword"], F.size(F.filter("found", lambda e: e == rule)).alias("times")),
+    )
+    return found.select(F.inline(rules)).groupBy("path", "keyword").agg(
+        F.sum("times").alias("violations"), F.count(F.lit(1)).alias("records")
+    )

@@ -124,6 +124,11 @@ def consumer_lag_history(spark: SparkSession, root: str) -> DataFrame:
     return P.lag_history(archive(spark, root), commits(spark, root))
 
 
+def reprocessed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record that a group processed more than once because its position was set back."""
+    return P.reprocessed(distinct_records(archive(spark, root), []), commits(spark, root))
+
+
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     """How far every group's position trails each committed partition's end."""
     recs = archive(spark, root).select("topic", "partition", "offset")

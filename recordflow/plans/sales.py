@@ -1,4 +1,4 @@
-"""Sales per store and day, and invoice items and text lines republished as Avro."""
+"""Sales per store and day, items bought together, and invoice items and text lines republished as Avro."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from recordflow.functions import json as J
 from recordflow.functions.framing import frame, frame_payload
 from recordflow.functions.text import text
 from recordflow.operators.payloads import evaluate_once, typed_value
-from recordflow.plans.invoices import LINE_ITEM, decoded_invoices
+from recordflow.operators.scan import written_once
+from recordflow.plans.invoices import LINE_ITEM, TOPIC, decode_invoices, decoded_invoices
 from recordflow.plans.text_lines import lines
 from recordflow.session import work_path
+from recordflow.sources.archive import of_topics, read_archive, table_path
 from recordflow.sources.sinks import as_records, publish, read_split, write_split
 
 AVRO_NAMES = {"string": "string", "number": "double", "int": "int"}
@@ -95,3 +97,28 @@ def avro_text_publish(spark: SparkSession, root: str, schema_id: int = 102, out:
     decode = avro.decoder(T.StructType([T.StructField("value", T.StringType())]))
     read = decode(frame_payload("value"), F.lit(schema), F.lit(schema))
     return published.select("partition", "offset", "value", read["value"].alias("text"))
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of items that one invoice holds, with how far their number exceeds chance.
+
+    Invoices with equal bytes are one invoice.  ``lift`` is 1 for items that
+    meet as often as independent ones would.
+    """
+    log = of_topics(read_archive(spark, table_path(root, "topic_log")), TOPIC).select("partition", "offset", "value")
+    invoices = decode_invoices(log.dropDuplicates(["value"])).where("valid")
+    codes = F.array_compact(F.transform("items", lambda item: J.get(item, "ItemCode", "string")))
+    invoices = invoices.select(F.coalesce(F.array_sort(F.array_distinct(codes)), F.array().cast("array<string>")).alias("items"))
+    # A null before the items makes every invoice count itself, and an item paired with it counts its invoices.
+    invoices = invoices.select(F.concat(F.array(F.lit(None).cast("string")), "items").alias("items"))
+    first = invoices.select("items", F.posexplode("items").alias("place", "item_a"))
+    rest = F.when(F.col("place") == 0, F.col("items")).otherwise(F.slice("items", F.col("place") + 2, F.size("items")))
+    pairs = written_once(first.select("item_a", F.explode(rest).alias("item_b")).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("invoices")))
+    alone = pairs.where("item_a is null")
+    total = alone.where("item_b is null").agg(F.coalesce(F.sum("invoices"), F.lit(0))).first()[0]
+    held = alone.where("item_b is not null")
+    both = pairs.where("item_a is not null")
+    for side in ("item_a", "item_b"):
+        both = both.join(held.select(F.col("item_b").alias(side), F.col("invoices").alias(f"{side}_invoices")), side)
+    chance = F.col("item_a_invoices").cast("double") * F.col("item_b_invoices")
+    return both.select("item_a", "item_b", "invoices", (F.col("invoices") * F.lit(float(total)) / chance).alias("lift"))

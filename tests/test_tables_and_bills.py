@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 import struct
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 from recordflow.functions import avro
 from recordflow.operators import positions as P
 from recordflow.functions.partitioning import murmur2
-from recordflow.plans import billing, invoice_rules, loads, sales, snapshots
+from recordflow.plans import billing, histories, invoice_rules, invoices, loads, sales, snapshots
 from recordflow.sources.archive import RECORD_SCHEMA
 from recordflow.sources.tables import BOOK_SCHEMA, COMMIT_SCHEMA
 from recordflow.streaming import jobs
 from recordflow.streaming.ledger import Ledger
+from tests.conftest import data_dir, odd_dir
 
 DAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -104,8 +107,8 @@ ITEM = {"ItemCode": "A1", "ItemDescription": "pen", "ItemPrice": 3.5, "ItemQty":
 
 def test_sales_and_items(spark, folder, tmp_path):
     noon = int(at(43_200).timestamp() * 1000)
-    invoice = {"StoreID": "S", "createdTime": noon, "totalAmount": 7, "invoiceLineItems": [ITEM, None, ITEM | {"ItemQty": None}]}
-    values = [json.dumps(invoice)] * 2 + [json.dumps({"StoreID": "S", "createdTime": noon}), "{}", '{"StoreID": 1}', None]
+    sale = {"StoreID": "S", "createdTime": noon, "totalAmount": 7, "invoiceLineItems": [ITEM, None, ITEM | {"ItemQty": None}]}
+    values = [json.dumps(sale)] * 2 + [json.dumps({"StoreID": "S", "createdTime": noon}), "{}", '{"StoreID": 1}', None]
     root = folder([record("pos_invoices", k, v) for k, v in enumerate(values)])
     got = {tuple(r) for r in sales.store_daily_sales(spark, root, out=str(tmp_path / "sales")).collect()}
     assert got == {("S", DAY.date(), 2, 2, 7.0), (None, None, 1, 0, 0.0)}
@@ -192,3 +195,69 @@ def test_keys_go_where_producers_put_them(spark, folder, tmp_path):
         for source in range(3):
             order = [r.source_offset for r in own if r.source_partition == source]
             assert order == sorted(order)
+
+
+def invoice(*codes, **more):
+    return json.dumps({"invoiceLineItems": [None if c is None else {"ItemCode": c} for c in codes]} | more)
+
+
+def test_items_bought_together(spark, folder):
+    same = invoice("p", "q")
+    values = [same, same, invoice("r", "q", None, "p", "p"), invoice("r"), '{"invoiceNumber": 7}', None, '{"a', invoice("p", "q", StoreID=4)]
+    root = folder([record("pos_invoices", k, v) for k, v in enumerate(values)])
+    got = {tuple(r) for r in sales.items_bought_together(spark, root).collect()}
+    assert got == {("p", "q", 2, 1.5), ("p", "r", 1, 0.75), ("q", "r", 1, 0.75)}
+    assert sales.items_bought_together(spark, folder([record("t", 1, "x")])).collect() == []
+
+
+@pytest.mark.parametrize("root_of", [data_dir, odd_dir], ids=["sf0.01", "odd"])
+def test_items_bought_together_match_counts_in_python(spark, root_of):
+    kept = spark.read.parquet(f"{root_of()}/topic_log.parquet").where("topic = 'pos_invoices'")
+    readable = invoices.decode_invoices(kept).where("valid").select("raw_value").distinct().collect()
+    baskets = [{i["ItemCode"] for i in json.loads(r[0]).get("invoiceLineItems") or [] if i and i.get("ItemCode") is not None} for r in readable]
+    held = Counter(code for basket in baskets for code in basket)
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    want = {pair: (n, pytest.approx(n * len(baskets) / (held[pair[0]] * held[pair[1]]))) for pair, n in pairs.items()}
+    assert {(r.item_a, r.item_b): (r.invoices, r.lift) for r in sales.items_bought_together(spark, root_of()).collect()} == want
+
+
+def test_sessions_join_across_blocks(spark, folder):
+    seconds = [0, 1800, 3661, 3500 + 3661, 3661 + 3500 + 1800]
+    values = ['{"firstName":"Ana","price":%d}' % 10**k for k in range(5)]
+    root = folder([record("purchases", k, v, second=s) for k, (s, v) in enumerate(zip(seconds, values))])
+    for block in (7, 600, 10**6):
+        rows = histories.purchase_sessions(spark, root, block_seconds=block).orderBy("session_start").collect()
+        assert [(r.purchases, r.total) for r in rows] == [(2, 11), (1, 100), (2, 11000)]
+        assert rows[0].session_end - rows[0].session_start == dt.timedelta(minutes=30)
+
+
+def test_a_name_that_returns_is_a_new_version(spark, folder):
+    values = [json.dumps({"bookId": 1, "bookName": name, "bookAuthor": "w"}) for name in "AABA"]
+    root = folder([record("books", k, v, second=k * 5000) for k, v in enumerate(values)])
+    rows = histories.book_history(spark, root).orderBy("valid_from").collect()
+    assert [r.book_name for r in rows] == ["A", "B", "A"]
+    assert [r.valid_to for r in rows] == [rows[1].valid_from, rows[2].valid_from, None]
+
+
+def test_records_between_a_reset_and_the_next_commit_count_twice(spark):
+    records = spark.createDataFrame([("t", 0, k) for k in range(10)], "topic string, partition int, offset long")
+    commits = [("g", "t", 0, n, at(k), None) for k, n in enumerate((6, 2, 8))] + [("h", "t", 0, n, at(k), None) for k, n in enumerate((3, 3, 9))]
+    for block in (1, 3, 4096):
+        got = P.reprocessed(records, spark.createDataFrame(commits, COMMIT_SCHEMA), block).collect()
+        assert sorted((r.group_id, r.offset, r.times) for r in got) == [("g", k, 2) for k in range(2, 6)]
+
+
+def test_rules_that_archived_invoices_break(spark, folder):
+    item = {"ItemCode": "a", "ItemQty": 1}
+    good = {"invoiceNumber": None, "totalAmount": 1, "invoiceLineItems": [item]}
+    docs = [good, good | {"invoiceLineItems": [{"ItemCode": "a"}, {"ItemCode": ""}, None]}, good | {"totalAmount": "1"},
+            good | {"DeliveryType": "HOME-DELIVERY"}, good | {"DeliveryType": "HOME-DELIVERY", "DeliveryAddress": None},
+            good | {"DeliveryType": "HOME-DELIVERY", "DeliveryAddress": {"city": None}}, {"DeliveryAddress": {}, "totalAmount": 1.5}, []]
+    values = [json.dumps(d) for d in docs] + [None, "{'a': 1}"]
+    got = {tuple(r) for r in invoice_rules.schema_change_impact(spark, folder([record("pos_invoices", k, v) for k, v in enumerate(values)])).collect()}
+    assert got == {
+        ("/invoiceLineItems/*/ItemQty", "required", 2, 1), ("/invoiceLineItems/*/ItemCode", "minLength", 1, 1),
+        ("/invoiceLineItems/*", "type", 1, 1), ("/totalAmount", "type", 1, 1), ("/DeliveryAddress", "required", 1, 1),
+        ("/DeliveryAddress", "type", 1, 1), ("/invoiceNumber", "required", 1, 1), ("/invoiceLineItems", "required", 1, 1),
+        ("", "type", 1, 1), ("", "json", 1, 1),
+    }
