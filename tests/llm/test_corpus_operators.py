@@ -263,3 +263,40 @@ def test_equal_words_have_one_hash_anywhere_in_a_long_text():
     data = np.frombuffer(b"some few words " * 20_000, np.uint8)
     found = words(data, np.array([0, len(data)]))
     assert len(found.hash) == 60_000 and len(np.unique(found.hash)) == 3
+
+
+def test_passages_around_a_line_that_many_documents_have(spark):
+    """Every copied passage is found, though all documents share a line that is just too short to be one."""
+    rng = random.Random(5)
+    line, longer = sentence(rng, 49).split(), sentence(rng, 70).split()
+    rows, copied = [], set()
+    for k in range(120):
+        before, after = sentence(rng, rng.randrange(30)).split(), sentence(rng, rng.randrange(30)).split()
+        if k % 10 == 3:
+            after[:0] = ["two", f"ends{k // 20}"]  # pairs of documents go on alike for two words
+            copied.add(k)
+        if k % 40 == 7:
+            after += longer
+            copied.add(k)
+        rows.append((k, " ".join(before + line + after)))
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    texts = [text.split() for _, text in rows]
+    assert {r["doc_id"] for r in found} == copied
+    for r in found:
+        if r["doc_id"] % 10 != 3:
+            continue  # the long passage may reach back to the line, over a few words that differ
+        own = texts[r["doc_id"]][r["first_word"] : r["first_word"] + r["n_words"]]
+        assert any(" ".join(own) in " ".join(texts[p]) for p in r["partners"])
+
+
+def test_passages_with_changed_words(spark):
+    """Of copies of 80 words with every tenth word changed, at least nine in ten are found."""
+    rng = random.Random(6)
+    rows = []
+    for k in range(100):
+        passage = sentence(rng, 80).split()
+        changed = [f"new{rng.random()}" if rng.random() < 0.1 else word for word in passage]
+        rows += [(2 * k + n, " ".join([sentence(rng, 40), *part, sentence(rng, 40)])) for n, part in enumerate((passage, changed))]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.select("doc_id").distinct().count() >= 180
+    assert all(r["partners"] == [r["doc_id"] ^ 1] for r in found.collect())
