@@ -7,8 +7,8 @@ of both are aligned: runs of equal words in the same order are chained by a
 Fenwick tree, the words between them are compared, and a chain is split where
 too few agree.
 
-A seed that very many documents have cannot name them all.  Where seeds with
-further documents are left, and no passage found explains them, whole runs of
+A seed that very many documents have cannot name them all.  Where shared seeds
+are left that no passage found explains, whole runs of
 ``LEAST_WORDS + 1`` words meet instead.  Equal ones are a passage already, so one
 document stands for all that have the run, however many share a part of it.
 """
@@ -30,7 +30,8 @@ SEED, WINDOW = 6, 5
 GAP_COST = 0.25  # matched words that a word between two segments costs
 LEAST_ALIKE = 0.8  # share of a passage's words that agree
 LEAST_WORDS = 50  # a passage has more words than that
-PLACES = "doc_id long, partner long, word int, seed long, rank int, size int"
+LEAST_SPAN = 25  # words over which seeds must name a document for it to be compared; whole runs meet where they name several
+PLACES = "doc_id long, partner long, word int, rank int"
 ALIGNED = "doc_id long, partner long, first_word int, end_word int, matched_words int, partner_word int"
 RUNS = "doc_id long, run long"
 COVERS = "array<struct<first_word:int,end_word:int,earlier:boolean>>"
@@ -59,7 +60,7 @@ def _batch(columns: list, schema: str) -> pa.RecordBatch:
 
 
 def _meet(keys: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Shared seeds with the first other document, the rank of their own among those that have them, and how many have."""
+    """Shared seeds with the first other document, and the rank of their own among those that have them."""
     order = np.lexsort((at, keys, hashes))
     keys, hashes, at = keys[order], hashes[order], at[order]
     start, count = groups(hashes)
@@ -70,36 +71,33 @@ def _meet(keys: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> Iterator[pa.R
     first, second = np.repeat(start, count)[shared], np.repeat(second, count)[shared]
     rank = total[shared] - total[first]
     partner = keys[np.where(rank == 0, second, first)]
-    size = np.repeat(total[start + count - 1] - total[start] + 1, count)[shared] if len(start) else rank
-    yield _batch([keys[shared], partner, at[shared].astype(np.int32), hashes[shared].view(np.int64), rank.astype(np.int32), size.astype(np.int32)], PLACES)
+    yield _batch([keys[shared], partner, at[shared].astype(np.int32), rank.astype(np.int32)], PLACES)
 
 
-def _open(batches: Iterator[pa.RecordBatch], low: int) -> Iterator[pa.RecordBatch]:
-    """Seeds that may be in a passage not found yet, when documents of ranks below ``low`` have been compared.
+def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seeds that may be in a passage not found yet.
 
-    The first document of a seed has been compared with the second then.  A
-    seed is settled if a passage with an earlier document covers it, or one
-    with a later document and no earlier one is left.  What another passage
-    needs is a seed that is not settled, in a chain of over ``LEAST_WORDS``
-    words of seeds that have documents left to compare.
+    A seed is settled if a passage with an earlier document covers it, or one
+    with a later document where no earlier one has the seed.  What another
+    passage needs is a seed that is not settled, in a chain of over
+    ``LEAST_WORDS`` words of shared seeds.
     """
     for batch in batches:
         places, covers = batch.column(1), batch.column(2)
         doc = np.repeat(np.arange(len(batch)), np.diff(places.offsets.to_numpy()))
-        partner, word, seed, rank, size = (places.flatten().field(k).to_numpy() for k in range(5))
-        left = size > low + 1
+        partner, word, rank = (places.flatten().field(k).to_numpy() for k in range(3))
         at = (doc << 32) + word
-        order = np.flatnonzero(left)[np.argsort(at[left], kind="stable")]
-        at, doc, partner, word, seed, rank, size = (x[order] for x in (at, doc, partner, word, seed, rank, size))
+        order = np.argsort(at, kind="stable")
+        at, doc, partner, word, rank = (x[order] for x in (at, doc, partner, word, rank))
         settled = np.zeros(len(at), bool)
         for k, found in enumerate(covers.to_pylist()):
             for c in found or []:
                 own = slice(*np.searchsorted(at, [(k << 32) + c["first_word"] - WINDOW, (k << 32) + c["end_word"] - SEED + WINDOW + 1]))
-                settled[own] |= c["earlier"] | (rank[own] <= low)
+                settled[own] |= c["earlier"] | (rank[own] == 0)
         wanted = np.concatenate([[-1 << 40], at[~settled], [1 << 62]])
         after = np.searchsorted(wanted, at)
         near = np.minimum(wanted[after] - at, at - wanted[after - 1]) <= LEAST_WORDS
-        at, doc, partner, word, seed, rank, size = (x[near] for x in (at, doc, partner, word, seed, rank, size))
+        at, doc, partner, word, rank = (x[near] for x in (at, doc, partner, word, rank))
         first = np.flatnonzero(np.diff(at, prepend=-1 << 40) > SEED)
         stop = np.append(first[1:], len(at))[: len(first)]
         start, end = at[first] - WINDOW + 1, at[stop - 1] + SEED + WINDOW - 1
@@ -112,7 +110,7 @@ def _open(batches: Iterator[pa.RecordBatch], low: int) -> Iterator[pa.RecordBatc
         reach = np.zeros(len(chain), np.int64)
         np.maximum.at(reach, chain, end)
         kept = np.repeat(reach[chain] - start[chain] > LEAST_WORDS, stop - first)
-        yield _batch([batch.column(0).to_numpy()[doc[kept]], *(x[kept] for x in (partner, word, seed, rank, size))], PLACES)
+        yield _batch([batch.column(0).to_numpy()[doc[kept]], *(x[kept] for x in (partner, word, rank))], PLACES)
 
 
 def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,12 +336,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     met = exchange(docs, key, text, find_seeds, np.uint32, PLACES, _meet, bucket_count(docs, text))
 
-    def still_open(rows: DataFrame, covers: DataFrame | None, low: int) -> DataFrame:
-        by_doc = rows.groupBy("doc_id").agg(F.collect_list(F.struct("partner", "word", "seed", "rank", "size")).alias("places"))
+    def still_open(rows: DataFrame, covers: DataFrame | None, name: str) -> DataFrame:
+        by_doc = rows.groupBy("doc_id").agg(F.collect_list(F.struct("partner", "word", "rank")).alias("places"))
         by_doc = by_doc.join(covers, "doc_id", "left") if covers is not None else by_doc.withColumn("covers", F.lit(None).cast(COVERS))
-        return stored(by_doc.mapInArrow(lambda batches: _open(batches, low), PLACES), f"places-{low}")
+        return stored(by_doc.mapInArrow(_open, PLACES), name)
 
-    places = still_open(met, None, 0)
+    places = still_open(met, None, "places-0")
     hashed = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), text).mapInArrow(_word_hashes, "doc_id long, words binary")
     texts = stored(hashed.join(places.select("doc_id").distinct(), "doc_id", "left_semi"), "words")
     others = texts.select(F.col("doc_id").alias("partner"), F.col("words").alias("partner_words"))
@@ -352,10 +350,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         both = pairs.join(texts, "doc_id").join(others, "partner").select("doc_id", "partner", "words", "partner_words")
         return stored(both.mapInArrow(_align, ALIGNED), name)
 
-    pairs = stored(places.select("doc_id", "partner").distinct(), "pairs-0")
+    span = F.max("word") - F.min("word") + SEED
+    pairs = stored(places.groupBy("doc_id", "partner").agg(span.alias("span")).where(F.col("span") >= LEAST_SPAN).select("doc_id", "partner"), "pairs-0")
     found = compare(pairs, "found-0")
     cover = F.struct("first_word", "end_word", (F.col("partner") < F.col("doc_id")).alias("earlier"))
-    left = still_open(places, found.groupBy("doc_id").agg(F.collect_list(cover).alias("covers")), 1)
+    left = still_open(places, found.groupBy("doc_id").agg(F.collect_list(cover).alias("covers")), "places-1")
     left = left.groupBy("doc_id").agg(F.collect_list("word").alias("places")).join(texts, "doc_id")
     runs = stored(left.mapInArrow(_whole_runs, RUNS), "runs")
     ends = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(F.col("first") < F.col("last"))
