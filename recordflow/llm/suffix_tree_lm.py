@@ -7,13 +7,15 @@ only if its next-byte distribution differs enough from that of the context one
 byte shorter, weighted by how often it occurs; each distribution is smoothed
 with the shorter one's.
 
-All training text is counted.  The tree holds at most ``MOST_SEQUENCES`` of
-each length, so it can be broadcast at any corpus size; the rarest beyond that
-count for their shorter endings.
+All training text is counted and no context is left out for its rarity.  The
+tree is a table split by the last three bytes of its contexts.  It gives every
+sequence of the documents its probability.  The ``MOST_SEQUENCES`` most frequent
+ones are broadcast, and the few others that a text has are joined to theirs.
 """
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,21 +24,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from recordflow.llm.exchange import bucket_count, exchange, groups
 from recordflow.llm.lookup import Lookup
-from recordflow.llm.texts import LOWER, Words, annotate, flat, read_table, words
+from recordflow.llm.texts import LOWER, Words, annotate, flat, read_table, slices, words
 from recordflow.llm.units import ragged
 from recordflow.session import checkpoint_root
 
 DEPTH = 5
-MOST_SEQUENCES = 1 << 20  # of each length in the tree
+MOST_SEQUENCES = 1 << 20  # that are broadcast; the others are joined
 DIVERGENCE = 6.0  # natural log units that a context must save over its training text
 SMOOTHING = 8.0
 FOLDS, HELD_OUT = 7, 2
-COUNTED_BYTES = 2 << 20  # text whose equal sequences are added up before they are sent
+COUNTED_BYTES = 2 << 20  # text whose words are sent together
+SUMMED_BYTES = 8 << 20  # text whose equal sequences are added up before they are sent
 END = 10
+THREE_BYTES = (1 << 24) - 1
 
 
 def fold(key: int) -> int:
@@ -118,35 +122,64 @@ def log_chances(grams: np.ndarray, tree: Tree) -> np.ndarray:
 
 
 def _count_sequences(texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct sequences of the training texts with their number, all under one text."""
-    learn = pa.array([fold(k) != HELD_OUT for k in keys.tolist()], pa.bool_())
-    grams, count = np.unique(sequences(texts.filter(learn))[0], return_counts=True)
-    return np.zeros(len(grams), np.int64), grams, count
+    """Distinct sequences of the texts with their number in training texts, all under one text."""
+    learned = np.array([fold(k) != HELD_OUT for k in keys.tolist()], np.uint64)
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+    for first, stop in slices(texts):
+        grams, of = sequences(texts.slice(first, stop - first))
+        marked = np.sort(grams << np.uint64(1) | learned[first:stop][of])
+        start, _ = groups(marked >> np.uint64(1))
+        parts.append((marked[start] >> np.uint64(1), np.add.reduceat(marked & np.uint64(1), start)))
+    grams, count = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(grams, kind="stable")
+    start, _ = groups(grams[order])
+    return np.zeros(len(start), np.int64), grams[order][start], np.add.reduceat(count[order], start) if len(start) else count
 
 
 def _sum_sequences(most: int):
     def meet(keys: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Sum equal sequences and send the ``most`` frequent of each length; the others go on one byte shorter."""
+        """Each distinct sequence with its number, and whether it is among the ``most`` frequent ones here."""
         grams, which = np.unique(hashes & np.uint64((1 << 48) - 1), return_inverse=True)
-        count = np.bincount(which, weights=counts)
-        for n in range(DEPTH, 0, -1):
-            order = np.argsort(-count, kind="stable")
-            sent, others = (order[:most], order[most:]) if n > 1 else (order, order[:0])
-            packed = [pa.array([x.tobytes()], pa.binary()) for x in (grams[sent], count[sent].astype(np.int64))]
-            yield pa.RecordBatch.from_arrays([pa.array([n], pa.int32()), *packed], ["length", "grams", "counts"])
-            grams, which = np.unique(grams[others] & np.uint64((1 << 8 * n) - 1), return_inverse=True)
-            count = np.bincount(which, weights=count[others])
+        count = np.bincount(which, weights=counts, minlength=len(grams))
+        frequent = np.zeros(len(grams), bool)
+        frequent[np.argsort(-count, kind="stable")[:most]] = True
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (grams.astype(np.int64), count.astype(np.int64), frequent)], ["gram", "times", "frequent"])
 
     return meet
 
 
-def learn(docs: DataFrame, buckets: int, key: str = "doc_id", text: str = "text") -> Tree:
-    """The tree of all documents outside the held-out fold."""
-    rows = exchange(docs, key, text, _count_sequences, np.uint32, "length int, grams binary, counts binary", _sum_sequences(MOST_SEQUENCES // buckets), buckets, COUNTED_BYTES).collect()
-    grams = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r["grams"], np.uint64) for r in rows)])
-    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in rows)])
-    length = np.repeat([r["length"] for r in rows], [len(r["grams"]) // 8 for r in rows]) if rows else np.zeros(0, np.int64)
-    return grow(grams, length, counts)
+def _columns(table: pa.Table) -> list[np.ndarray]:
+    return [c.to_numpy() for c in table.columns]
+
+
+def learn(docs: DataFrame, buckets: int, key: str = "doc_id", text: str = "text", most: int = MOST_SEQUENCES) -> DataFrame:
+    """Every sequence ``gram`` of the documents with ``score``, its log10 probability in the tree of those outside the held-out fold.
+
+    About ``most`` of them, the most frequent ones, are marked ``frequent``.
+    What the tree says of a sequence depends on the contexts that end in the
+    same three bytes, which meet in one task, and on how often any three bytes
+    follow each other, which is broadcast.  Rows without a key are not
+    learned from.
+    """
+    keyed = docs.select(F.coalesce(key, F.lit(next(k for k in itertools.count() if fold(k) == HELD_OUT))).alias(key), text)
+    found = exchange(keyed, key, text, _count_sequences, np.uint32, "gram long, times long, frequent boolean", _sum_sequences(most // buckets), buckets, SUMMED_BYTES).checkpoint()
+    three = F.col("gram").bitwiseAND(THREE_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(_columns(found.where("times > 0").groupBy(three.alias("end")).agg(F.sum("times")).orderBy("end").toArrow()))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if not rows:
+            return
+        grams, count, frequent = _columns(pa.Table.from_batches(rows))
+        own = count > 0
+        ends, times = shared.value
+        here = np.bincount(np.searchsorted(ends, grams[own] & THREE_BYTES), weights=count[own], minlength=len(ends))
+        known = np.concatenate([grams[own], ends]).astype(np.uint64)
+        length = np.repeat([DEPTH, 2], [own.sum(), len(ends)])
+        tree = grow(known, length, np.concatenate([count[own], times - here]))
+        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(log_chances(grams.astype(np.uint64), tree)), pa.array(frequent)], ["gram", "score", "frequent"])
+
+    return found.repartition(buckets, F.shiftright("gram", 8).bitwiseAND(THREE_BYTES)).mapInArrow(score, "gram long, score double, frequent boolean").checkpoint()
 
 
 def _count_words(texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,20 +216,38 @@ def baseline(docs: DataFrame, buckets: int, key: str = "doc_id", text: str = "te
     return found.groupBy("doc_id").agg(F.sum("words").alias("words"), F.sum("known").alias("known"), F.sum("base").alias("base")).checkpoint()
 
 
-def score_texts(docs: DataFrame, tree: Tree, text: str = "text") -> DataFrame:
-    """Each row of ``docs`` as struct ``row`` with ``found.score``, the log10 probability of its text.  No row is shuffled."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+def score_texts(docs: DataFrame, sequence_scores: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The key of each row of ``docs`` with ``score``, the log10 probability of its text.
+
+    ``sequence_scores`` is what ``learn`` returns for the same texts.  Only
+    sequences that are not frequent are shuffled.
+    """
+    grams, chance = _columns(sequence_scores.where("frequent").select("gram", "score").orderBy("gram").toArrow())
+    shared = docs.sparkSession.sparkContext.broadcast((Lookup(grams), np.append(chance, 0.0)))
 
     def score(texts: pa.Array) -> list[pa.Array]:
+        known, chance = shared.value
         grams, of = sequences(texts)
-        return [pa.array(np.bincount(of, weights=log_chances(grams, shared.value), minlength=len(texts)))]
-
-    return annotate(docs, text, StructType([StructField("score", DoubleType())]), lambda: score)
-
-
-def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        at = known(grams)
+        rare = at < 0
+        ends = np.searchsorted(of[rare], np.arange(len(texts) + 1)).astype(np.int32)
+        return [pa.array(np.bincount(of, weights=chance[at], minlength=len(texts))), pa.ListArray.from_arrays(ends, grams[rare].astype(np.int64))]
+
+    kind = StructType([StructField("score", DoubleType()), StructField("rare", ArrayType(LongType()))])
+    rows = annotate(docs, text, kind, lambda: score).select(F.col("row")[key].alias(key), "found.*")
+    others = sequence_scores.where("not frequent").select("gram", F.col("score").alias("_each"))
+    if others.isEmpty():
+        return rows.drop("rare")
+    rows = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    rest = rows.select("_row", F.explode("rare").alias("gram")).join(others, "gram").groupBy("_row").agg(F.sum("_each").alias("_rest"))
+    return rows.join(rest, "_row", "left").select(key, (F.col("score") + F.coalesce("_rest", F.lit(0.0))).alias("score"))
+
+
+def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", most_sequences: int = MOST_SEQUENCES) -> DataFrame:
     """Both scores for every document, learned from those outside the held-out fold.
 
+    ``most_sequences`` is how many sequences are broadcast; it changes no score.
+
     A null or empty text has only its end sign.  Keys must be whole numbers.
     Rows that repeat a key count as one document for the baseline; rows without
     one are scored but have no baseline.  Without training text every byte is
@@ -211,7 +262,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     distinct = sums.where("doc_id is null").agg(F.sum("known")).first()[0] or 0
     total = ends + (sums.join(learned, "doc_id").agg(F.sum("words")).first()[0] or 0)
     per_token = float(np.log10(total + distinct + (ends > 0) + 1))
-    scored = score_texts(own, learn(own, buckets, "doc_id", "text")).select("row.doc_id", "found.score")
+    scored = score_texts(own, learn(own, buckets, most=most_sequences))
     n = F.coalesce("words", F.lit(0)) + 1
     return scored.join(sums, "doc_id", "left").select(
         F.col("doc_id").alias(key),

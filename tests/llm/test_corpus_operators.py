@@ -251,6 +251,20 @@ def test_language_model(docs, empty, texts):
     assert suffix_tree_lm.score_documents(empty).count() == 0
 
 
+def test_rare_sequences_keep_their_contexts(spark, texts):
+    """Scores are those of one tree of all training text, however few sequences are broadcast."""
+    rows = [(k, t) for k, t in enumerate(texts)] + [(3, "word twice"), (3, "word twice"), (None, "word without a key")]
+    learned = [t for k, t in rows if k is not None and suffix_tree_lm.fold(k) != suffix_tree_lm.HELD_OUT]
+    grams, count = np.unique(suffix_tree_lm.sequences(pa.array(learned))[0], return_counts=True)
+    tree = suffix_tree_lm.grow(grams, np.full(len(grams), suffix_tree_lm.DEPTH), count)
+    sequences, of = suffix_tree_lm.sequences(pa.array([t for _, t in rows]))
+    expected = sorted(np.bincount(of, weights=suffix_tree_lm.log_chances(sequences, tree)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for most in (0, 64, suffix_tree_lm.MOST_SEQUENCES):
+        got = suffix_tree_lm.score_documents(table, most_sequences=most).collect()
+        assert sorted(r["score"] for r in got) == pytest.approx(expected, rel=1e-9)
+
+
 def test_next_byte_chances_sum_to_one(texts):
     grams, count = np.unique(suffix_tree_lm.sequences(pa.array(texts))[0], return_counts=True)
     tree = suffix_tree_lm.grow(grams, np.full(len(grams), suffix_tree_lm.DEPTH), count)
