@@ -3,6 +3,7 @@
 import os
 import tempfile
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -87,6 +88,18 @@ def test_bounded_ingest_laws(spark):
     assert len(ids) == len(got)
 
 
+def test_bounded_ingest_takes_small_files_together(spark, tmp_path):
+    """Micro-batches follow the amount of data, not the number of files."""
+    for k in range(5):
+        _records(spark, [("a", 0, 7 * k + o, "x", o) for o in range(7)]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic_log.parquet")
+    for files, batches in ((None, 1), (2, 3)):
+        out = f"{tmp_path}/out{files}"
+        got = jobs.bounded_batch_ingest(spark, str(tmp_path), 3, out, files).collect()
+        assert len(Ledger(spark, out).commits()) == batches
+        assert sorted(r.offset for r in got) == list(range(35))
+        assert max(Counter(r.batch for r in got).values()) == 3
+
+
 def _line(offset, partition, seconds, word="x"):
     return ("text_lines", partition, offset, word, seconds)
 
