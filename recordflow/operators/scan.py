purchase_sessions: sum purchases in blocks as long as the pause before the shuffle

Symptom: Every purchase was shuffled to build sessions, so a busy customer's shuffle grew with their purchases.
Evidence: A session window has no sums before its shuffle: on 604,035 purchases (0.06 GB) 584,699 rows of 22 MB went through it.
Fix: Purchases in a block no longer than the pause always share a session, so an ordinary sum per customer and block replaces the window; later steps join the blocks as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 471 -> 311 s, shuffle 0.46 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.33 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1203 -> 923 s, shuffle 2.70 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.00 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 401 -> 423 s, shuffle 0.46 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.33 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -37,7 +37,7 @@ def offset_blocks(offset: str = "offset", size: int = 1 << 20) -> Column:
     return F.floor(F.col(offset) / F.lit(size)).cast("bigint")
 
 
-def time_blocks(ts: str = "timestamp", seconds: int = 10) -> Column:
+def time_blocks(ts: str = "timestamp", seconds: float = 10) -> Column:
     """Blocks of ``seconds`` of record time."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")
 

@@ -46,14 +46,15 @@ def book_history(spark: SparkSession, root: str, block_seconds: int = 3600) -> D
 def purchase_sessions(spark: SparkSession, root: str, pause: timedelta = timedelta(minutes=30), block_seconds: int = 3600) -> DataFrame:
     """Each customer's purchases in sessions, which end when ``pause`` passes without a purchase.
 
-    Sessions are built within each block of record time first.  What is left to
-    join has at most one row for each block and pause in the archive's time
-    span, however many purchases a customer made.
+    Purchases in a block of record time no longer than the pause always share a
+    session, so each block is summed first, where the records are read.  What is
+    left to join has one row for each of a customer's blocks, however many
+    purchases they made in it.
     """
     p = valid_purchases(spark, root).select("firstName", "timestamp", F.col("price").cast("bigint").alias("price"))
-    # Spark parts records that are a whole gap apart; here they share a session.
-    gap = f"{pause // timedelta(microseconds=1) + 1} microseconds"
-    parts = p.groupBy("firstName", scan.time_blocks("timestamp", block_seconds).alias("block"), F.session_window("timestamp", gap)).agg(
+    longest = max(pause, timedelta(microseconds=1)) / timedelta(seconds=1)
+    block = scan.time_blocks("timestamp", min(block_seconds, longest))
+    parts = p.where("timestamp is not null").groupBy("firstName", block.alias("block")).agg(
         F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("price").alias("sum")
     )
     in_order = Window.partitionBy("firstName").orderBy("first")

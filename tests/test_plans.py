@@ -3,7 +3,7 @@ are pruned, and small position tables are broadcast after their check."""
 
 import re
 
-from recordflow.plans import archive, positions, purchases, text_lines
+from recordflow.plans import archive, histories, positions, purchases, text_lines
 from tests.conftest import data_dir
 
 
@@ -23,6 +23,12 @@ def test_counts_aggregate_before_the_shuffle(spark):
     assert "partial_count" in plan and "partial_sum" in plan
 
 
+def test_sessions_sum_blocks_before_the_shuffle(spark):
+    """Grouping by a session window would shuffle every purchase."""
+    plan = plan_of(histories.purchase_sessions(spark, data_dir("0.001")))
+    assert "partial_sum(price" in plan and "session_window" not in plan
+
+
 def test_position_tables_are_broadcast(spark):
     plan = plan_of(positions.last_n_records(spark, data_dir("0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

@@ -231,6 +231,16 @@ def test_sessions_join_across_blocks(spark, folder):
         assert rows[0].session_end - rows[0].session_start == dt.timedelta(minutes=30)
 
 
+def test_sessions_of_short_pauses_and_purchases_without_a_time(spark, folder):
+    times = [0, 0.2, 0.5, 0.9, None]
+    rows = [record("purchases", k, '{"firstName":"Ana","price":%d}' % 10**k, second=s or 0) for k, s in enumerate(times)]
+    rows[-1] = (*rows[-1][:5], None, *rows[-1][6:])
+    root = folder([*rows, record("purchases", 9, '{"firstName":"Ana","price":7}', second=0)])
+    for pause, want in ((0, [8, 10, 100, 1000]), (200, [18, 100, 1000]), (300, [118, 1000]), (400, [1118])):
+        got = histories.purchase_sessions(spark, root, pause=dt.timedelta(milliseconds=pause)).orderBy("session_start").collect()
+        assert [r.total for r in got] == want
+
+
 def test_a_name_that_returns_is_a_new_version(spark, folder):
     values = [json.dumps({"bookId": 1, "bookName": name, "bookAuthor": "w"}) for name in "AABA"]
     root = folder([record("books", k, v, second=k * 5000) for k, v in enumerate(values)])
