purchase_sessions: leave record keys out of the scan and the shuffle

Symptom: Record keys were read and shuffled with every purchase, though sessions take the customer from the value.
Evidence: Decoding always kept the key, partition and offset, so the shuffle that drops copies carried the key: 21 MB of 39 at 0.06 GB.
Fix: The purchase readers take the record columns to keep; sessions keep the timestamp only, and other callers get what they did.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 471 -> 311 s, shuffle 0.46 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.33 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1203 -> 923 s, shuffle 2.70 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.00 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 401 -> 423 s, shuffle 0.46 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.33 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -51,7 +51,7 @@ def purchase_sessions(spark: SparkSession, root: str, pause: timedelta = timedel
     left to join has one row for each of a customer's blocks, however many
     purchases they made in it.
     """
-    p = valid_purchases(spark, root).select("firstName", "timestamp", F.col("price").cast("bigint").alias("price"))
+    p = valid_purchases(spark, root, ["timestamp"]).select("firstName", "timestamp", F.col("price").cast("bigint").alias("price"))
     longest = max(pause, timedelta(microseconds=1)) / timedelta(seconds=1)
     block = scan.time_blocks("timestamp", min(block_seconds, longest))
     parts = p.where("timestamp is not null").groupBy("firstName", block.alias("block")).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +47,17 @@ def rekey_purchases_by_name(spark: SparkSession, root: str) -> DataFrame:
     return recs.select("partition", "offset", "key", "value")
 
 
-def decoded_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """Purchases decoded with ``valid``/``reason``; tombstones skipped."""
+def decoded_purchases(spark: SparkSession, root: str, keep: Sequence[str] = ("partition", "offset", "key", "timestamp")) -> DataFrame:
+    """Purchases decoded with ``valid``/``reason``; tombstones skipped.
+
+    Record columns that ``keep`` does not name are neither read nor shuffled.
+    """
     recs = purchase_records(spark, root)
-    return decode_json(recs, PURCHASE, keep=["partition", "offset", "key", "timestamp"])
+    return decode_json(recs, PURCHASE, keep=keep)
 
 
-def valid_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return decoded_purchases(spark, root).filter("valid")
+def valid_purchases(spark: SparkSession, root: str, keep: Sequence[str] = ("partition", "offset", "key", "timestamp")) -> DataFrame:
+    return decoded_purchases(spark, root, keep).filter("valid")
 
 
 def purchase_json_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -29,6 +29,11 @@ def test_sessions_sum_blocks_before_the_shuffle(spark):
     assert "partial_sum(price" in plan and "session_window" not in plan
 
 
+def test_sessions_do_not_read_record_keys(spark):
+    plan = plan_of(histories.purchase_sessions(spark, data_dir("0.001")))
+    assert "value:binary" in plan and "key:binary" not in plan
+
+
 def test_position_tables_are_broadcast(spark):
     plan = plan_of(positions.last_n_records(spark, data_dir("0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
