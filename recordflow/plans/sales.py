@@ -13,6 +13,7 @@ from recordflow.functions import json as J
 from recordflow.functions.framing import frame, frame_payload
 from recordflow.functions.text import text
 from recordflow.operators.payloads import evaluate_once, typed_value
+from recordflow.operators.positions import bounded_broadcast
 from recordflow.operators.scan import written_once
 from recordflow.plans.invoices import LINE_ITEM, TOPIC, decode_invoices, decoded_invoices
 from recordflow.plans.text_lines import lines
@@ -25,6 +26,7 @@ ENCODERS = {"string": avro.encode_string, "number": avro.encode_double, "int": a
 ITEM_SCHEMA = json.dumps(
     {"type": "record", "name": "InvoiceItem", "fields": [{"name": f.name, "type": AVRO_NAMES[f.kind]} for f in LINE_ITEM]}
 )
+BROADCAST_ITEMS = 100_000  # more items than this are joined to their pairs by a shuffle
 
 
 def _supply_schema(spark: SparkSession, out: str, schema_id: int, subject: str, schema: str) -> None:
@@ -116,7 +118,8 @@ def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
     pairs = written_once(first.select("item_a", F.explode(rest).alias("item_b")).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("invoices")))
     alone = pairs.where("item_a is null")
     total = alone.where("item_b is null").agg(F.coalesce(F.sum("invoices"), F.lit(0))).first()[0]
-    held = alone.where("item_b is not null")
+    # Pairs far outnumber items, so they are shuffled only when there are too many items to broadcast.
+    held = bounded_broadcast(alone.where("item_b is not null").select("item_b", "invoices"), BROADCAST_ITEMS)
     both = pairs.where("item_a is not null")
     for side in ("item_a", "item_b"):
         both = both.join(held.select(F.col("item_b").alias(side), F.col("invoices").alias(f"{side}_invoices")), side)

@@ -210,6 +210,19 @@ def test_items_bought_together(spark, folder):
     assert sales.items_bought_together(spark, folder([record("t", 1, "x")])).collect() == []
 
 
+def test_pairs_are_shuffled_only_for_many_items(spark, folder, monkeypatch):
+    root = folder([record("pos_invoices", k, v) for k, v in enumerate([invoice("p", "q"), invoice("p", "q", "r"), invoice("r")])])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, shuffled in ((3, False), (2, True)):
+            monkeypatch.setattr(sales, "BROADCAST_ITEMS", most)
+            got = sales.items_bought_together(spark, root)
+            assert ("hashpartitioning(item" in got._jdf.queryExecution().executedPlan().toString()) == shuffled
+            assert {tuple(r) for r in got.collect()} == {("p", "q", 2, 1.5), ("p", "r", 1, 0.75), ("q", "r", 1, 0.75)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("root_of", [data_dir, odd_dir], ids=["sf0.01", "odd"])
 def test_items_bought_together_match_counts_in_python(spark, root_of):
     kept = spark.read.parquet(f"{root_of()}/topic_log.parquet").where("topic = 'pos_invoices'")
