@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from recordflow.sources.archive import RECORD_COLUMNS, RECORD_SCHEMA
 from recordflow.sources.sinks import write_batch_atomically
 from recordflow.streaming import jobs
-from recordflow.streaming.deliveries import BLOCK, SEEN
+from recordflow.streaming.deliveries import BLOCK, SEEN, add_offsets, first_deliveries
 from recordflow.streaming.ledger import Ledger
 from tests.conftest import data_dir
 
@@ -272,3 +272,18 @@ def test_stateful_totals_are_prefix_sums(spark):
         final = sum(r.price for r in rs)
         # in any arrival order, the totals before each purchase are 0 and every total but the last
         assert befores + collections.Counter([final]) == totals + collections.Counter([0])
+
+
+def test_only_runs_of_offsets_are_shuffled_to_remember_a_batch(spark):
+    records = spark.createDataFrame([("t", 0, k) for k in (8, 0, 1, 2, 2, 5, 7, 4, 12)] + [("u", 0, 3)], "topic string, partition int, offset long")
+    seen = spark.createDataFrame([("t", 0, 0, [(3, 4), (8, 9)]), ("t", 1, 0, [(1, 1)])], SEEN)
+    new = first_deliveries(records, seen).persist()
+    try:
+        assert sorted((r.topic, r.offset) for r in new.collect()) == [*(("t", k) for k in (0, 1, 2, 5, 7, 12)), ("u", 3)]
+        changed = add_offsets(seen, new)
+        plan = changed._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+        assert plan.count("hashpartitioning") == 1 and "min(offset" in plan.split("hashpartitioning")[1]
+        got = {(r.topic, r.partition): [tuple(run) for run in r.runs] for r in changed.collect()}
+        assert got == {("t", 0): [(0, 5), (7, 9), (12, 12)], ("u", 0): [(3, 3)]}
+    finally:
+        new.unpersist()
